@@ -213,3 +213,25 @@ def assert_passed(report: DataFrame) -> DataFrame:
         names = ", ".join(f"{r['table']}.{r['column']}:{r['check']}={r['failures']}" for r in failed)
         raise ChecksFailed(f"{len(failed)} data tests failed: {names}")
     return report
+
+
+# DuckDB statements of the row checks with their default tables and columns.
+
+REPEATED_ORDER_IDS_SQL = """
+SELECT order_id AS unique_field, COUNT(*) AS n_records FROM shop_orders
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1
+"""
+
+CUSTOMERS_WITHOUT_EMAIL_SQL = """
+SELECT * FROM customers WHERE email IS NULL
+"""
+
+ORDERS_OF_UNKNOWN_CUSTOMERS_SQL = """
+SELECT o.* FROM shop_orders o
+WHERE o.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id)
+"""
+
+NEGATIVE_ORDER_AMOUNTS_SQL = """
+SELECT * FROM shop_orders WHERE amount < 0
+"""

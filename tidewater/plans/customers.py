@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.session import job
+from tidewater.session import job, table_location
 
 from tidewater.operators import customers as model
 from tidewater.operators.quality import ColumnTest, assert_passed, check_suite as run_suite
@@ -39,7 +39,7 @@ def customer_order_summary(spark: SparkSession, root: str, table_name: str = MOD
     as table ``table_name`` (replacing an earlier build); returns the stored table."""
     built = model.customer_order_summary(read_table(spark, root, "customers"),
                                          read_table(spark, root, "shop_orders"))
-    return model.materialize(built, table_name, "table", path)
+    return model.materialize(built, table_name, "table", path or table_location(spark, table_name))
 
 
 @job

@@ -79,3 +79,12 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared checkpoint folder for one run of ``name``."""
     return f"{shared_dir(spark)}/tidewater/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Storage folder of catalog table ``name`` below the shared folder.
+
+    Tables are registered as external tables at this location, so replacing a
+    table never depends on what a previous catalog left in a warehouse folder.
+    """
+    return f"{shared_dir(spark)}/tables/{name}"

@@ -189,7 +189,8 @@ def empty_tokens(spark) -> DataFrame:
     return spark.createDataFrame([], TOKENS_SCHEMA)
 
 
-def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str]) -> DataFrame:
+def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
+           keep_order: bool = False) -> DataFrame:
     """Merge ordered token records into the tokens table, keyed by address.
 
     Equivalent to applying the records one by one in ``order_cols`` order: a new
@@ -202,17 +203,34 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str]) -> D
     The batch is reduced to one row per address with ``max_by``/``min_by`` on
     the order (a partial aggregate, so a popular address never gathers in one
     task), then full-outer-joined with the table.
+
+    With ``keep_order`` the result also carries ``__last_order`` and
+    ``__first_order`` (the order of the records that supplied each address's
+    columns), and a table carrying them merges by order rather than by arrival:
+    a batch holding earlier records than the table's still gives the result of
+    one in-order upsert. Rows without these columns count as older than any
+    record.
     """
     order = F.struct(*order_cols)
     keyed = records.filter(F.col("address").isNotNull())
     batch = keyed.groupBy("address").agg(
-        F.max_by(F.struct(*UPDATED_COLUMNS), order).alias("last"),
-        F.min_by(F.struct(*KEPT_COLUMNS), order).alias("first"),
+        F.max_by(F.struct(*UPDATED_COLUMNS, order.alias("__o")), order).alias("last"),
+        F.min_by(F.struct(*KEPT_COLUMNS, order.alias("__o")), order).alias("first"),
     )
-    current = table.filter(F.col("address").isNotNull()).select(*TOKEN_COLUMNS)
+    order_type = batch.schema["last"].dataType["__o"].dataType
+    current = table.filter(F.col("address").isNotNull())
+    for c in ("__last_order", "__first_order"):
+        if c not in current.columns:
+            current = current.withColumn(c, F.lit(None).cast(order_type))
+    current = current.select(*TOKEN_COLUMNS, "__last_order", "__first_order")
     t, b = current.alias("t"), batch.alias("b")
     joined = t.join(b, F.col("t.address") == F.col("b.address"), "full_outer")
-    matched = F.col("b.address").isNotNull()
+    in_batch = F.col("b.address").isNotNull()
+    in_table = F.col("t.address").isNotNull()
+    newer = in_batch & (~in_table | F.col("t.__last_order").isNull()
+                        | (F.col("b.last.__o") > F.col("t.__last_order")))
+    earlier = in_batch & (~in_table | (F.col("t.__first_order").isNotNull()
+                                       & (F.col("b.first.__o") < F.col("t.__first_order"))))
     merged_cols = []
     for c in TOKEN_COLUMNS:
         if c == "address":
@@ -220,17 +238,26 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str]) -> D
         elif c == "id":
             merged_cols.append(F.col("t.id").alias(c))
         elif c in UPDATED_COLUMNS:
-            merged_cols.append(F.when(matched, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            merged_cols.append(F.when(newer, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            merged_cols.append(F.when(F.col("t.address").isNotNull(), F.col(f"t.{c}"))
-                               .otherwise(F.col(f"b.first.{c}")).alias(c))
+            merged_cols.append(F.when(earlier, F.col(f"b.first.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+    merged_cols += [
+        F.when(newer, F.col("b.last.__o")).otherwise(F.col("t.__last_order")).alias("__last_order"),
+        F.when(earlier, F.col("b.first.__o")).otherwise(F.col("t.__first_order")).alias("__first_order"),
+    ]
     merged = joined.select(*merged_cols)
     kept = merged.filter(F.col("id").isNotNull())
-    fresh = merged.filter(F.col("id").isNull()).drop("id").unionByName(
-        records.filter(F.col("address").isNull()).select(*NORMALIZED_COLUMNS))
-    numbered = assign_ids(fresh.select(*NORMALIZED_COLUMNS), max_id(table) + 1)
-    return (kept.unionByName(numbered.select(*TOKEN_COLUMNS))
-            .unionByName(table.filter(F.col("address").isNull()).select(*TOKEN_COLUMNS)))
+    null_rows = records.filter(F.col("address").isNull()).select(
+        *NORMALIZED_COLUMNS, order.alias("__last_order"), order.alias("__first_order"))
+    fresh = merged.filter(F.col("id").isNull()).drop("id").unionByName(null_rows)
+    numbered = assign_ids(fresh, max_id(table) + 1)
+    old_null = table.filter(F.col("address").isNull())
+    for c in ("__last_order", "__first_order"):
+        if c not in old_null.columns:
+            old_null = old_null.withColumn(c, F.lit(None).cast(order_type))
+    out = (kept.unionByName(numbered.select(*TOKEN_COLUMNS, "__last_order", "__first_order"))
+           .unionByName(old_null.select(*TOKEN_COLUMNS, "__last_order", "__first_order")))
+    return out if keep_order else out.select(*TOKEN_COLUMNS)
 
 
 # --------------------------------------------------------------------------

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators.ids import assign_ids, max_id
+from tidewater.operators.scan import keyed_fill_forward
 
 # --------------------------------------------------------------------------
 # Fetch rounds and the retry policy
@@ -40,17 +41,19 @@ def is_retryable(status: Column) -> Column:
 
 
 def fetch_rounds(log: DataFrame) -> DataFrame:
-    """Group attempt rows into rounds: (url, round_start, tries array sorted by time).
+    """Group attempt rows into rounds: (url, round, tries array sorted by time).
 
     A round starts at each attempt-1 row; a later attempt belongs to the latest
     earlier attempt-1 row of the same url. Rows before any attempt-1 row of
-    their url belong to no round.
+    their url belong to no round. The assignment is a keyed forward fill that
+    splits a url holding most of the log over many tasks.
     """
-    w = (Window.partitionBy("url").orderBy("requested_at", "response_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start = F.last(F.when(F.col("attempt") == 1, F.struct("requested_at", "response_id")),
-                   ignorenulls=True).over(w)
-    tagged = log.withColumn("__round", start).filter(F.col("__round").isNotNull())
+    marked = log.withColumn("__start", F.col("attempt") == 1)
+    filled = keyed_fill_forward(marked, "url", ("requested_at", "response_id"),
+                                ("requested_at", "response_id"), "__start")
+    tagged = filled.filter(F.col("fill_response_id").isNotNull()).withColumn(
+        "__round", F.struct(F.col("fill_requested_at").alias("requested_at"),
+                            F.col("fill_response_id").alias("response_id")))
     return tagged.groupBy("url", F.col("__round").alias("round")).agg(
         F.array_sort(F.collect_list(F.struct(
             "requested_at", "response_id", "attempt",

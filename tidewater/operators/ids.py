@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import shared_dir
+
 
 def max_id(df: DataFrame, id_col: str = "id") -> int:
     """The largest id of ``df`` (0 for an empty table)."""
@@ -21,6 +23,7 @@ def assign_ids(df: DataFrame, start: int, id_col: str = "id") -> DataFrame:
     (one number per partition) become per-partition offsets, and each row's id
     is ``start + offset[partition] + position in partition``.
     """
+    shared_dir(df.sparkSession)
     stable = df.checkpoint(eager=True)
     tagged = stable.select("*", F.spark_partition_id().alias("__pid"),
                            F.monotonically_increasing_id().alias("__mono"))

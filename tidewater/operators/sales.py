@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.numeric import safe_percent
+
 #: Column renames of the partitioned sales copy.
 PARTITIONED_RENAMES = {"entry_date": "created_date", "target_close": "target_close_date"}
 
@@ -37,8 +39,8 @@ def conversion_by_salesperson(opps: DataFrame) -> DataFrame:
     """Rows, closed rows and closed share per salesperson, best first.
 
     The percentage is rounded half away from zero to two places from the exact
-    ratio, in integer arithmetic: ``(20000 * closed + rows) div (2 * rows) / 100``.
-    It is NULL when every flag of the salesperson is NULL.
+    ratio (:func:`safe_percent`). It is NULL when every flag of the salesperson
+    is NULL.
     """
     closed = F.col("closed_opportunity")
     stats = opps.groupBy("salesperson").agg(
@@ -46,11 +48,7 @@ def conversion_by_salesperson(opps: DataFrame) -> DataFrame:
         F.count_if(closed).alias("closed_leads"),
         F.sum(closed.cast("long")).alias("_closed_sum"),
     )
-    rate = F.when(
-        F.col("_closed_sum").isNotNull(),
-        F.floor((F.col("_closed_sum") * 20000 + F.col("total_leads")) / (F.col("total_leads") * 2))
-        .cast("decimal(20,0)") / F.lit(100),
-    ).cast("double")
+    rate = safe_percent(F.col("_closed_sum"), F.col("total_leads"))
     return (
         stats.select("salesperson", "total_leads", "closed_leads",
                      rate.alias("conversion_rate_percent"))

@@ -29,6 +29,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "static",
 }
 
+#: Settings applied when tidewater builds the session itself: no web UI server.
+BUILD_CONF = {"spark.ui.enabled": "false"}
+
 
 def build_session(master: str | None = None, app_name: str = "tidewater",
                   conf: dict[str, str] | None = None) -> SparkSession:
@@ -36,7 +39,7 @@ def build_session(master: str | None = None, app_name: str = "tidewater",
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    for key, value in {**DEFAULT_CONF, **BUILD_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +35,18 @@ def register_views(spark: SparkSession, root: str, names: Sequence[str] = RAW_TA
     """Register each table as a temporary view under its own name."""
     for name in names:
         read_table(spark, root, name).createOrReplaceTempView(name)
+
+
+class TableState(NamedTuple):
+    existed: bool
+    rows: int
+
+
+def ensure_table(spark: SparkSession, name: str, schema: str, location: str | None = None) -> TableState:
+    """Create the typed Parquet table ``name`` if it is absent (at ``location``
+    when given); report whether it existed before and its row count."""
+    existed = spark.catalog.tableExists(name)
+    if not existed:
+        where = f" LOCATION '{location}'" if location else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{where}")
+    return TableState(existed, spark.table(name).count())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,7 +104,12 @@ def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
 
 
 def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
-    recs = _posts_records(log)
+    """Write every good round's snapshot in one job, error logs for the rest.
+
+    The unwrapped records feed several jobs (field discovery, typing, the
+    snapshot and metadata writes), so they are persisted once for the run.
+    """
+    recs = _posts_records(log).persist(StorageLevel.MEMORY_AND_DISK)
     ok = recs.filter(F.col("status") == "ok")
     keys = ok.select("snapshot", "requested_at", "pos",
                      F.posexplode(F.json_object_keys("raw")).alias("k", "key"))
@@ -122,7 +128,9 @@ def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str) ->
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         F.col("url").alias("source"), F.lit("no records in the response").alias("message"))
     failed.write.mode("errorifexists").json(f"{folder}/error_logs")
-    return snapshots.write_snapshots(with_name, fields, folder)
+    meta = snapshots.write_snapshots(with_name, fields, folder)
+    recs.unpersist()
+    return meta
 
 
 @job
@@ -211,7 +219,7 @@ def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
     good = rounds.filter(F.col("round_status") == "success").withColumn(
         "backup", F.concat(F.lit("token_data_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)))
     recs = J.unwrap(good, keep=("backup", "url", "requested_at"), keys=("items",), with_raw=True)
-    recs = recs.filter(F.col("status") == "ok").cache()
+    recs = recs.filter(F.col("status") == "ok").persist(StorageLevel.MEMORY_AND_DISK)
     raw_fields = feeds.records_table(recs, order_cols=("requested_at", "pos")).columns
     backup = recs.select("backup", *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
     csv.write_csv(backup.repartition("backup"), f"{folder}/backups", partition_by="backup")

@@ -106,3 +106,74 @@ def test_snapshots_newest_by_name(spark, scratch):
     assert rows.first().body == 'a,"b"\nc'
     status, rows, name = jobs.scan_latest(spark, f"{scratch}/empty-folder")
     assert (status, name, rows.count()) == ("skipped", None, 0)
+
+
+def test_hr_exports_round_trip(spark, sf001, scratch):
+    from tidewater.operators import hr
+    from tidewater.sources.tables import read_table
+
+    out = {r.report: r for r in jobs.job_hr_exports(spark, sf001, scratch).collect()}
+    emps, depts = read_table(spark, sf001, "employees"), read_table(spark, sf001, "departments")
+    reports = {"employees": hr.employee_directory(emps, depts), "departments": hr.department_profile(emps, depts),
+               "employees-departments": hr.employee_department_window(emps, depts),
+               "department-summaries": hr.department_recent_hires(emps, depts)}
+    for name, df in reports.items():
+        assert out[name].written and out[name].rows == df.count()
+        back = csv.read_csv(spark, f"{scratch}/{name}_20250101_000000", infer=False)
+        assert back.columns == df.columns and back.count() == df.count()
+    first_ids = [int(r.id) for r in csv.read_csv(spark, f"{scratch}/employees_20250101_000000", infer=False)
+                 .limit(50).collect()]
+    assert first_ids == sorted(first_ids)
+
+
+def test_employee_export_round_trip(spark, sf001, scratch):
+    df = spark.read.parquet(f"{sf001}/employees.parquet")
+    done = jobs.csv_export_table(spark, sf001, path=f"{scratch}/emp").first()
+    assert (done.written, done.rows) == (True, df.count())
+    back = csv.read_csv(spark, f"{scratch}/emp", infer=False).collect()
+    want = df.orderBy("id").collect()
+    assert [int(r.id) for r in back] == [r.id for r in want]
+    assert [r.first_name for r in back] == [r.first_name for r in want]
+    assert [r.email for r in back] == [r.email if r.email != "" else None for r in want]
+
+
+def test_latest_snapshot_holds_the_newest_good_round(spark, sf001, scratch):
+    import json as _json
+
+    from tests.test_feeds import _log, py_unwrap
+    from tests.test_jobs import py_rounds_with_body
+
+    rows = jobs.latest_snapshot_scan(spark, sf001, folder=scratch).collect()
+    log = _log(sf001)
+    rounds = py_rounds_with_body(log[log.feed == "posts"])
+    good = [(t, py_unwrap(b)) for t, st, b in rounds if st == 200 and py_unwrap(b)]
+    _, records = max(good, key=lambda x: x[0].strftime("%Y%m%d_%H%M%S"))
+    assert len(rows) == len(records)
+
+    def text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else _json.dumps(v)
+
+    def key(pair):
+        return tuple("" if v is None else v for v in pair)
+
+    got = sorted(((r["id"], r["title"]) for r in rows), key=key)
+    want = sorted(((text(rec.get("id")) or None, text(rec.get("title")) or None) for rec in records), key=key)
+    assert got == want
+
+
+def test_single_snapshot_of_the_earliest_response(spark, sf001, scratch):
+    from tests.test_feeds import _log, py_unwrap
+
+    meta = jobs.csv_snapshot(spark, sf001, folder=scratch).first()
+    log = _log(sf001)
+    posts = log[(log.feed == "posts") & (log.http_status == 200)].sort_values(["requested_at", "response_id"])
+    first = posts.iloc[0]
+    records = py_unwrap(first.body) or []
+    if records:
+        fields = list(dict.fromkeys(k for r in records for k in r))
+        assert (meta.status, meta.rows, meta.columns) == ("success", len(records), len(fields))
+        assert meta.filename == "api_data_" + first.requested_at.strftime("%Y%m%d_%H%M%S")
+    else:
+        assert meta.status == "failed" and meta.rows is None

@@ -265,3 +265,45 @@ def test_posts_checks_agree_with_python(spark, request, root_name):
     assert report.column_count == len(fields)
     rows = [tuple(json.dumps(rec.get(f), sort_keys=True) for f in fields) for rec in records]
     assert report.no_duplicates == (len(set(rows)) == len(rows))
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_posts_table_checks_exactly(spark, request, root_name):
+    from tidewater.plans import quality as qplans
+
+    root = request.getfixturevalue(root_name)
+    log = _log(root)
+    ok = log[(log.http_status == 200) & (log.feed == "posts")]
+    records = [rec for body in ok.body for rec in (py_unwrap(body) or []) if isinstance(rec, dict)]
+    fields = list(dict.fromkeys(k for rec in records for k in rec))
+
+    def is_int(v):
+        return isinstance(v, int) and not isinstance(v, bool)
+
+    text_fields = {f for f in fields if any(r.get(f) is not None and not is_int(r.get(f)) for r in records)}
+    types = {r.column: (r.type, r.valid) for r in qplans.check_types(spark, root).collect()}
+    for f in ("id", "userId"):
+        if f in fields:
+            want = ("string", False) if f in text_fields else ("bigint", True)
+            assert types[f] == want
+        else:
+            assert f not in types
+
+    def norm(v, f):
+        if v is None:
+            return None
+        if f in text_fields:
+            return v if isinstance(v, str) else json.dumps(v)
+        return v
+
+    ids = [norm(r.get("id"), "id") for r in records]
+    u = qplans.check_unique_ids(spark, root).first()
+    assert u.rows == len(records)
+    if "id" in fields:
+        assert u.distinct_ids == len({i for i in ids if i is not None})
+        assert u.unique_ids == (None not in ids and len(set(ids)) == len(ids))
+    req = qplans.check_required_columns(spark, root).first()
+    missing = [f for f in ("id", "title", "body") if f not in fields]
+    assert (req.has_required_columns, list(req.missing)) == (not missing, missing)
+    assert req.no_empty_required == (not missing and all(r.get(f) is not None
+                                                         for r in records for f in ("id", "title", "body")))

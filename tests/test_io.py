@@ -121,9 +121,9 @@ def test_hr_exports_round_trip(spark, sf001, scratch):
         assert out[name].written and out[name].rows == df.count()
         back = csv.read_csv(spark, f"{scratch}/{name}_20250101_000000", infer=False)
         assert back.columns == df.columns and back.count() == df.count()
-    first_ids = [int(r.id) for r in csv.read_csv(spark, f"{scratch}/employees_20250101_000000", infer=False)
-                 .limit(50).collect()]
-    assert first_ids == sorted(first_ids)
+    parts = sorted(glob.glob(f"{scratch}/employees_20250101_000000/part-*.csv"))
+    ids = [int(r.id) for p in parts for r in csv.read_csv(spark, p, infer=False).collect()]
+    assert ids == sorted(ids) and len(ids) == out["employees"].rows
 
 
 def test_employee_export_round_trip(spark, sf001, scratch):

@@ -52,11 +52,16 @@ def job_hr_exports(spark: SparkSession, root: str, out_folder: str | None = None
 
 
 def _export_ordered(df: DataFrame, path: str) -> csv.Exported:
-    """Export a report that carries its own order (one file, that order)."""
+    """Export a report that carries its own order as a headed CSV folder.
+
+    The report's sort is a range-partitioned sort, so its part files are
+    written in parallel and, taken in name order, hold the rows in report
+    order. The row count is observed above the sort while writing.
+    """
     if df.isEmpty():
         return csv.Exported(False, 0)
     obs = Observation("report")
-    csv.write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path, single_file=True)
+    csv.write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return csv.Exported(True, int(obs.get["rows"]))
 
 

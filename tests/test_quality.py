@@ -92,3 +92,16 @@ def test_suite_keeps_going_after_a_failure(spark):
     assert rows == {"unique": (1, False), "not_null": (1, False), "non_negative": (0, True)}
     with pytest.raises(quality.ChecksFailed):
         quality.assert_passed(quality.check_suite(tests, {"t": df}))
+
+
+@pytest.mark.parametrize("root_name", ["sf001", "odd"])
+def test_batched_suite_equals_tests_run_one_by_one(spark, request, root_name):
+    from tidewater.plans.customers import MODEL_TABLE, MODEL_TESTS, customer_order_summary
+
+    root = request.getfixturevalue(root_name)
+    tables = {MODEL_TABLE: customer_order_summary(spark, root),
+              "customers": spark.read.parquet(f"{root}/customers.parquet"),
+              "shop_orders": spark.read.parquet(f"{root}/shop_orders.parquet")}
+    batched = [tuple(r) for r in quality.check_suite(MODEL_TESTS, tables).collect()]
+    single = [tuple(quality.failures(t, tables).first()) for t in MODEL_TESTS]
+    assert batched == single

@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -171,7 +171,8 @@ class ColumnTest:
     parent_column: str | None = None
 
 
-def _failures(test: ColumnTest, tables: dict[str, DataFrame]) -> DataFrame:
+def failures(test: ColumnTest, tables: dict[str, DataFrame]) -> DataFrame:
+    """One test on its own: (table, column, check, failures, passed)."""
     df = tables[test.table]
     if test.check == "unique":
         failing = check_unique(df, test.column)
@@ -189,17 +190,54 @@ def _failures(test: ColumnTest, tables: dict[str, DataFrame]) -> DataFrame:
         (F.col("failures") == 0).alias("passed"))
 
 
+def _row(test: ColumnTest, failures: Column) -> Column:
+    return F.struct(F.lit(test.table).alias("table"), F.lit(test.column).alias("column"),
+                    F.lit(test.check).alias("check"), failures.cast("bigint").alias("failures"))
+
+
 def check_suite(tests: Sequence[ColumnTest], tables: dict[str, DataFrame]) -> DataFrame:
     """Run every declared test; one row (table, column, check, failures, passed) each.
 
-    A failing test never stops the others: each is its own aggregate, and the
-    results are unioned into one report.
+    Tests share scans: per table, the not_null and non_negative counts of
+    columns without a unique test come from one aggregate; per tested column,
+    unique and not_null come from one grouping by that column (the NULL group
+    gives the NULL count); each relationship test is its own anti join. A
+    failing test never stops the others.
     """
-    results = [_failures(t, tables) for t in tests]
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
+    parts: list[DataFrame] = []
+    for table in dict.fromkeys(t.table for t in tests):
+        df = tables[table]
+        mine = [t for t in tests if t.table == table]
+        unique_cols = list(dict.fromkeys(t.column for t in mine if t.check == "unique"))
+        simple = [t for t in mine if t.check == "non_negative"
+                  or (t.check == "not_null" and t.column not in unique_cols)]
+        if simple:
+            counts = [_row(t, F.count_if(F.col(t.column).isNull() if t.check == "not_null"
+                                         else F.col(t.column) < 0)) for t in simple]
+            parts.append(df.agg(F.array(*counts).alias("r")).select(F.explode("r").alias("r")))
+        for col in unique_cols:
+            groups = df.groupBy(F.col(col).alias("__v")).agg(F.count(F.lit(1)).alias("__n"))
+            counts = [_row(t, F.count_if(F.col("__v").isNotNull() & (F.col("__n") > 1)) if t.check == "unique"
+                           else F.coalesce(F.sum(F.when(F.col("__v").isNull(), F.col("__n"))), F.lit(0)))
+                      for t in mine if t.column == col and t.check in ("unique", "not_null")]
+            parts.append(groups.agg(F.array(*counts).alias("r")).select(F.explode("r").alias("r")))
+        for t in mine:
+            if t.check == "relationship":
+                failing = check_relationship(df, t.column, tables[t.parent_table], t.parent_column)
+                parts.append(failing.agg(_row(t, F.count(F.lit(1))).alias("r")))
+            elif t.check not in ("unique", "not_null", "non_negative"):
+                raise ValueError(f"unknown check {t.check!r}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    flat = out.select("r.*")
+    order = {(t.table, t.column, t.check): i for i, t in enumerate(tests)}
+    position = F.create_map(*[x for (tb, c, ch), i in order.items()
+                              for x in (F.lit(f"{tb}\x00{c}\x00{ch}"), F.lit(i))])
+    key = F.concat_ws("\x00", "table", "column", "check")
+    return (flat.withColumn("passed", F.col("failures") == 0)
+            .orderBy(F.element_at(position, key))
+            .select("table", "column", "check", "failures", "passed"))
 
 
 class ChecksFailed(AssertionError):

@@ -192,8 +192,33 @@ def empty_tokens(spark) -> DataFrame:
     return spark.createDataFrame([], TOKENS_SCHEMA)
 
 
+#: Batches with at most this many distinct addresses are broadcast to the table.
+UPSERT_BROADCAST_MAX_KEYS = 100_000
+
+
+def _outer_by_address(t: DataFrame, b: DataFrame, batch_max_keys: int) -> DataFrame:
+    """Full outer join of table rows ``t`` and batch rows ``b`` on address.
+
+    When the batch holds at most ``batch_max_keys`` addresses (counted first),
+    it is broadcast and the join is assembled from an inner join, an anti join
+    of the table and an anti join of the batch against the matched keys, so the
+    large table is scanned but never shuffled. Larger batches use a shuffled
+    full outer join.
+    """
+    on = F.col("t_address") == F.col("b_address")
+    if b.count() > batch_max_keys:
+        return t.join(b, on, "full_outer")
+    small = F.broadcast(b)
+    matched = t.join(small, on, "inner")
+    table_only = t.join(F.broadcast(b.select("b_address")), on, "left_anti")
+    matched_keys = t.select("t_address").join(F.broadcast(b.select("b_address")), on, "left_semi")
+    batch_only = b.join(matched_keys, on, "left_anti")
+    return (matched.unionByName(table_only, allowMissingColumns=True)
+            .unionByName(batch_only, allowMissingColumns=True))
+
+
 def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
-           keep_order: bool = False) -> DataFrame:
+           keep_order: bool = False, batch_max_keys: int = UPSERT_BROADCAST_MAX_KEYS) -> DataFrame:
     """Merge ordered token records into the tokens table, keyed by address.
 
     Equivalent to applying the records one by one in ``order_cols`` order: a new
@@ -205,7 +230,9 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
 
     The batch is reduced to one row per address with ``max_by``/``min_by`` on
     the order (a partial aggregate, so a popular address never gathers in one
-    task), then full-outer-joined with the table.
+    task), then matched with the table by address: a batch of at most
+    ``batch_max_keys`` addresses is broadcast so the table is never shuffled;
+    a larger one is full-outer-joined.
 
     With ``keep_order`` the result also carries ``__last_order`` and
     ``__first_order`` (the order of the records that supplied each address's
@@ -225,28 +252,29 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
     for c in ("__last_order", "__first_order"):
         if c not in current.columns:
             current = current.withColumn(c, F.lit(None).cast(order_type))
-    current = current.select(*TOKEN_COLUMNS, "__last_order", "__first_order")
-    t, b = current.alias("t"), batch.alias("b")
-    joined = t.join(b, F.col("t.address") == F.col("b.address"), "full_outer")
-    in_batch = F.col("b.address").isNotNull()
-    in_table = F.col("t.address").isNotNull()
-    newer = in_batch & (~in_table | F.col("t.__last_order").isNull()
-                        | (F.col("b.last.__o") > F.col("t.__last_order")))
-    earlier = in_batch & (~in_table | (F.col("t.__first_order").isNotNull()
-                                       & (F.col("b.first.__o") < F.col("t.__first_order"))))
+    t = current.select(*[F.col(c).alias(f"t_{c}") for c in (*TOKEN_COLUMNS, "__last_order", "__first_order")])
+    b = batch.select(F.col("address").alias("b_address"), F.col("last").alias("b_last"),
+                     F.col("first").alias("b_first"))
+    joined = _outer_by_address(t, b, batch_max_keys)
+    in_batch = F.col("b_address").isNotNull()
+    in_table = F.col("t_address").isNotNull()
+    newer = in_batch & (~in_table | F.col("t___last_order").isNull()
+                        | (F.col("b_last.__o") > F.col("t___last_order")))
+    earlier = in_batch & (~in_table | (F.col("t___first_order").isNotNull()
+                                       & (F.col("b_first.__o") < F.col("t___first_order"))))
     merged_cols = []
     for c in TOKEN_COLUMNS:
         if c == "address":
-            merged_cols.append(F.coalesce(F.col("t.address"), F.col("b.address")).alias(c))
+            merged_cols.append(F.coalesce(F.col("t_address"), F.col("b_address")).alias(c))
         elif c == "id":
-            merged_cols.append(F.col("t.id").alias(c))
+            merged_cols.append(F.col("t_id").alias(c))
         elif c in UPDATED_COLUMNS:
-            merged_cols.append(F.when(newer, F.col(f"b.last.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            merged_cols.append(F.when(newer, F.col(f"b_last.{c}")).otherwise(F.col(f"t_{c}")).alias(c))
         else:
-            merged_cols.append(F.when(earlier, F.col(f"b.first.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+            merged_cols.append(F.when(earlier, F.col(f"b_first.{c}")).otherwise(F.col(f"t_{c}")).alias(c))
     merged_cols += [
-        F.when(newer, F.col("b.last.__o")).otherwise(F.col("t.__last_order")).alias("__last_order"),
-        F.when(earlier, F.col("b.first.__o")).otherwise(F.col("t.__first_order")).alias("__first_order"),
+        F.when(newer, F.col("b_last.__o")).otherwise(F.col("t___last_order")).alias("__last_order"),
+        F.when(earlier, F.col("b_first.__o")).otherwise(F.col("t___first_order")).alias("__first_order"),
     ]
     merged = joined.select(*merged_cols)
     kept = merged.filter(F.col("id").isNotNull())

@@ -132,3 +132,13 @@ def test_round_report_counts(spark, sf001):
     assert (status[status.status != 200].outcome == "failed").all()
     assert len(status) == len(py_rounds_with_body(_log(sf001).query("feed == 'tokens'")))
     assert feeds.MAX_ATTEMPTS == 3
+
+
+def test_feed_job_rerun_adds_a_version(spark, sf001, scratch):
+    first = jobs.job_feed_to_table(spark, sf001, folder=f"{scratch}/a", tokens_path=f"{scratch}/tokens")
+    n = first.count()
+    again = jobs.job_feed_to_table(spark, sf001, folder=f"{scratch}/b", tokens_path=f"{scratch}/tokens")
+    nulls = first.filter("address IS NULL").count()
+    assert again.count() == n + nulls
+    versions = {r.version for r in spark.read.parquet(f"{scratch}/tokens").select("version").distinct().collect()}
+    assert versions == {1, 2}

@@ -13,7 +13,7 @@ from tidewater.functions import json as J
 from tidewater.operators import feeds, hr, quality, sales
 from tidewater.session import job, run_dir, table_location
 from tidewater.sources import csv, jdbc, snapshots
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import latest_version, read_table, write_version
 
 # --------------------------------------------------------------------------
 # HR exports
@@ -229,30 +229,29 @@ def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
     backup = recs.select("backup", *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
     csv.write_csv(backup.repartition("backup"), f"{folder}/backups", partition_by="backup")
     tokens_path = tokens_path or f"{folder}/tokens"
-    current = ensure_tokens_table(spark, tokens_path)
+    version, current = ensure_tokens_table(spark, tokens_path)
     records = feeds.normalize_tokens(recs, fetch_time=F.col("requested_at"),
                                      keep=("requested_at", "pos"))
     try:
-        merged = feeds.upsert(current, records, ("requested_at", "pos"))
-        merged.write.mode("errorifexists").parquet(f"{tokens_path}/snapshot-1")
+        final = write_version(feeds.upsert(current, records, ("requested_at", "pos")), tokens_path, version + 1)
         table_ok = True
     except Exception:
-        table_ok = False
+        final, table_ok = current, False
     report = rounds.select("url", "requested_at", "attempts",
                            F.when((F.col("round_status") == "success") & F.lit(not table_ok), "warning")
                            .otherwise(F.col("round_status")).alias("status"))
     report.write.mode("errorifexists").json(f"{folder}/rounds")
     recs.unpersist()
-    return spark.read.parquet(f"{tokens_path}/snapshot-1") if table_ok else current
+    return final
 
 
-def ensure_tokens_table(spark: SparkSession, path: str) -> DataFrame:
-    """The tokens table at ``path``, created empty with its schema if absent."""
-    try:
-        return spark.read.schema(feeds.TOKENS_SCHEMA).parquet(f"{path}/snapshot-0")
-    except Exception:
-        feeds.empty_tokens(spark).write.mode("overwrite").parquet(f"{path}/snapshot-0")
-        return spark.read.parquet(f"{path}/snapshot-0")
+def ensure_tokens_table(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """The latest version of the tokens table at ``path``; an absent table is
+    created as an empty version 0 with the tokens schema."""
+    version, current = latest_version(spark, path)
+    if version is None:
+        return 0, write_version(feeds.empty_tokens(spark), path, 0)
+    return version, current
 
 
 # --------------------------------------------------------------------------

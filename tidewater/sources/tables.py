@@ -50,3 +50,26 @@ def ensure_table(spark: SparkSession, name: str, schema: str, location: str | No
         where = f" LOCATION '{location}'" if location else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{where}")
     return TableState(existed, spark.table(name).count())
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
+    """The highest ``version=N`` snapshot under ``path`` and its rows, or (None, None)."""
+    from pyspark.errors import AnalysisException
+    from pyspark.sql import functions as F
+
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return None, None
+    version = stored.agg(F.max("version")).first()[0]
+    if version is None:
+        return None, None
+    return int(version), stored.filter(F.col("version") == version).drop("version")
+
+
+def write_version(df: DataFrame, path: str, version: int) -> DataFrame:
+    """Write ``df`` as snapshot ``version=<version>`` under ``path`` (never over
+    an existing one) and return it read back."""
+    target = f"{path}/version={version}"
+    df.write.mode("errorifexists").parquet(target)
+    return df.sparkSession.read.parquet(target)

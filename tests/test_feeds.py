@@ -148,6 +148,8 @@ def test_replay_scripted_transports(spark):
     assert (got["uto"].status, got["uto"].attempts) == (None, 3)
     assert [e.error for e in got["uto"].errors] == ["timeout"] * 3
     assert (got["ubad"].status, got["ubad"].attempts, got["ubad"].errors) == (200, 1, [])
+    again = {r.url: r for r in feeds.replay_rounds(log, retry_all=True).collect()}
+    assert (again["u404"].attempts, again["u503"].attempts) == (1, 2)
 
 
 def py_rounds(log):

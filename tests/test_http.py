@@ -44,3 +44,10 @@ def test_fetch_urls_lands_results(spark, scratch):
     got = {r.url: r for r in fetch_urls(urls, f"{scratch}/landed", transport).collect()}
     assert got["a"].body == '[{"u": "a"}]' and got["bad"].status == 404 and got["bad"].attempts == 1
     assert spark.read.parquet(f"{scratch}/landed").count() == 3
+
+
+def test_retry_all_retries_client_errors():
+    scripted.calls = {}
+    SCRIPTS["u404x"] = [Response(404, "gone"), Response(404, "gone"), Response(200, "[3]")]
+    out = fetch_with_retries("u404x", scripted, sleep=lambda s: None, retry_all=True)
+    assert (out["status"], out["attempts"]) == (200, 3)

@@ -60,18 +60,22 @@ def fetch_rounds(log: DataFrame) -> DataFrame:
             F.col("http_status").alias("status"), "error", "body"))).alias("tries"))
 
 
-def replay_rounds(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+def replay_rounds(log: DataFrame, max_attempts: int = MAX_ATTEMPTS, retry_all: bool = False) -> DataFrame:
     """Replay each round's rows as a scripted transport under the retry policy.
 
     Request n returns row n's status and body, or its error. The round stops
-    after a 200 or a non-retryable status, or after ``max_attempts``. One row
+    after a 200 or a non-retryable status (with ``retry_all``, only after a
+    200), or after ``max_attempts``. One row
     per round: url, requested_at (of attempt 1), status and body of the last
     attempt, attempts made, and one (attempt, error) entry per failed attempt
     ('HTTP <status>' when a status came back).
     """
     rounds = fetch_rounds(log)
     tries = F.slice(F.col("tries"), 1, max_attempts)
-    stops = F.transform(tries, lambda x: ~is_retryable(x["status"]) | (x["status"] == 200))
+    if retry_all:
+        stops = F.transform(tries, lambda x: F.coalesce(x["status"] == 200, F.lit(False)))
+    else:
+        stops = F.transform(tries, lambda x: ~is_retryable(x["status"]) | (x["status"] == 200))
     stop_at = F.array_position(stops, True)
     attempts = F.when(stop_at > 0, stop_at).otherwise(F.size(tries)).cast("int")
     made = F.slice(tries, 1, attempts)

@@ -56,9 +56,10 @@ def _retryable(resp: Response) -> bool:
 
 def fetch_with_retries(url: str, transport: Transport, max_attempts: int = MAX_ATTEMPTS,
                        delay: float = RETRY_DELAY_S, timeout: float = TIMEOUT_S,
-                       sleep: Callable[[float], None] = time.sleep) -> dict:
+                       sleep: Callable[[float], None] = time.sleep, retry_all: bool = False) -> dict:
     """One fetch round: the final status and body, attempts made and one
-    (attempt, error) entry per failed attempt."""
+    (attempt, error) entry per failed attempt. With ``retry_all`` every
+    response but a 200 is retried."""
     errors = []
     started = pd.Timestamp.now(tz="UTC").tz_localize(None)
     resp = Response(None, None, "not fetched")
@@ -68,7 +69,7 @@ def fetch_with_retries(url: str, transport: Transport, max_attempts: int = MAX_A
         if resp.status != 200:
             errors.append({"attempt": attempt,
                            "error": resp.error if resp.status is None else f"HTTP {resp.status}"})
-        if not _retryable(resp):
+        if resp.status == 200 or not (retry_all or _retryable(resp)):
             break
         if attempt < max_attempts:
             sleep(delay * 2 ** (attempt - 1))
@@ -78,13 +79,14 @@ def fetch_with_retries(url: str, transport: Transport, max_attempts: int = MAX_A
 
 def fetch_urls(urls: DataFrame, landing: str, transport: Transport = urllib_transport,
                url_col: str = "url", max_attempts: int = MAX_ATTEMPTS, delay: float = RETRY_DELAY_S,
-               timeout: float = TIMEOUT_S) -> DataFrame:
+               timeout: float = TIMEOUT_S, retry_all: bool = False) -> DataFrame:
     """Fetch every URL of ``urls`` on the executors, land the results at
     ``landing`` (Parquet) and return them read back from there."""
 
     def fetch(batches):
         for pdf in batches:
-            rows = [fetch_with_retries(u, transport, max_attempts, delay, timeout) for u in pdf[url_col]]
+            rows = [fetch_with_retries(u, transport, max_attempts, delay, timeout, retry_all=retry_all)
+                    for u in pdf[url_col]]
             yield pd.DataFrame(rows, columns=["url", "requested_at", "status", "body", "attempts", "errors"]) \
                 .astype({"status": "Int32", "attempts": "int32"})
 

@@ -43,3 +43,45 @@ def test_model_filters_at_the_scan_and_aggregates_map_side(spark, sf001, capsys)
     assert "PushedFilters: [IsNotNull(status), Not(EqualTo(status,cancelled)), IsNotNull(customer_id)]" in text
     assert "partial_count" in text and "partial_sum" in text
     assert "ReadSchema: struct<customer_id:bigint,status:string,amount:decimal(18,2),created_at:timestamp>" in text
+
+
+def test_hot_child_key_is_split_by_adaptive_execution(spark, capsys):
+    from contextlib import contextmanager
+
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.quality import check_relationship
+
+    @contextmanager
+    def settings(values):
+        old = {k: spark.conf.get(k, None) for k in values}
+        for k, v in values.items():
+            spark.conf.set(k, v)
+        try:
+            yield
+        finally:
+            for k, v in old.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
+
+    small_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with settings(small_cluster):
+        # One customer places a third of all orders (made-up rows for the test).
+        orders = spark.range(300000).select(
+            F.col("id").alias("order_id"),
+            F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 5000 + 2).alias("customer_id"))
+        customers = spark.range(1, 4000).select(F.col("id").alias("customer_id"))
+        orphans = check_relationship(orders, "customer_id", customers, "customer_id")
+        assert len(orphans.collect()) == 40080
+        orphans.explain()
+        text = capsys.readouterr().out
+    assert "SortMergeJoin(skew=true)" in text

@@ -79,12 +79,12 @@ def csv_export_table(spark: SparkSession, root: str, table: str = "employees",
 # --------------------------------------------------------------------------
 
 
-def _posts_records(log: DataFrame) -> DataFrame:
+def _posts_records(log: DataFrame, prefix: str = "api_data") -> DataFrame:
     """Records of each posts fetch round whose final response is a 200, with
-    the round's snapshot name and its records' first-seen field order."""
+    the round's snapshot name ``<prefix>_<stamp>``."""
     rounds = feeds.replay_rounds(log.filter(F.col("feed") == "posts"))
     good = rounds.filter(F.col("status") == 200).withColumn(
-        "snapshot", F.concat(F.lit("api_data_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)))
+        "snapshot", F.concat(F.lit(f"{prefix}_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)))
     return J.unwrap(good, keep=("snapshot", "url", "requested_at"), with_raw=True)
 
 
@@ -109,13 +109,14 @@ def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
     return snapshots.write_snapshot(table, folder or run_dir(spark, "snapshots"), prefix, first["url"], run_time)
 
 
-def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str) -> DataFrame:
+def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
+                           prefix: str = "api_data") -> DataFrame:
     """Write every good round's snapshot in one job, error logs for the rest.
 
     The unwrapped records feed several jobs (field discovery, typing, the
     snapshot and metadata writes), so they are persisted once for the run.
     """
-    recs = _posts_records(log).persist(StorageLevel.MEMORY_AND_DISK)
+    recs = _posts_records(log, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     ok = recs.filter(F.col("status") == "ok")
     keys = ok.select("snapshot", "requested_at", "pos",
                      F.posexplode(F.json_object_keys("raw")).alias("k", "key"))
@@ -145,7 +146,7 @@ def latest_snapshot_scan(spark: SparkSession, root: str, folder: str | None = No
     """Snapshot every good posts round, then read the newest snapshot back as
     text (empty result and status 'skipped' when there is none)."""
     folder = folder or run_dir(spark, "posts-snapshots")
-    _write_posts_snapshots(spark, read_table(spark, root, "feed_responses"), folder)
+    _write_posts_snapshots(spark, read_table(spark, root, "feed_responses"), folder, prefix)
     found = scan_latest(spark, folder, prefix)
     return found[1]
 
@@ -232,9 +233,10 @@ def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
     tokens_path = tokens_path or f"{folder}/tokens"
     version, current = ensure_tokens_table(spark, tokens_path)
     records = feeds.normalize_tokens(recs, fetch_time=F.col("requested_at"),
-                                     keep=("requested_at", "pos"))
+                                     keep=("requested_at", "url", "pos"))
     try:
-        final = write_version(feeds.upsert(current, records, ("requested_at", "pos")), tokens_path, version + 1)
+        final = write_version(feeds.upsert(current, records, ("requested_at", "url", "pos")),
+                              tokens_path, version + 1)
         table_ok = True
     except Exception:
         final, table_ok = current, False

@@ -160,3 +160,23 @@ def test_window_report_figures_cover_whole_department(spark, sf001):
         F.countDistinct("dept_employee_count").alias("n"), F.count("*").alias("rows"),
         F.first("dept_employee_count").alias("c"))
     assert per_dept.filter("n != 1 OR rows != c").count() == 0
+
+
+def test_cutoffs_ignore_the_driver_time_zone(spark, sf001):
+    import os
+    import time
+
+    want = [tuple(r) for r in plans.department_recent_hires(spark, sf001).collect()]
+    old = os.environ.get("TZ")
+    os.environ["TZ"] = "Asia/Ho_Chi_Minh"
+    time.tzset()
+    try:
+        got = [tuple(r) for r in plans.department_recent_hires(spark, sf001).select(
+            "department_id", "hired_last_year", "hired_last_month").collect()]
+    finally:
+        if old is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = old
+        time.tzset()
+    assert got == [(w[0], w[5], w[6]) for w in want]

@@ -14,6 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.time import instant
 from tidewater.operators.ids import assign_ids, max_id
 
 #: Columns of the employees table.
@@ -31,7 +32,7 @@ class RejectedChanges(ValueError):
 
 
 def _as_of(as_of: dt.datetime) -> Column:
-    return F.lit(as_of.replace(tzinfo=dt.timezone.utc) if as_of.tzinfo is None else as_of).cast("timestamp")
+    return instant(as_of)
 
 
 def _require_unique(changes: DataFrame, key: str) -> None:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.patterns import any_like
+from tidewater.functions.time import instant
 
 #: as_of default of the HR reports: 2025-01-01 00:00:00 UTC.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
@@ -56,7 +57,7 @@ def department_figures(employees: DataFrame, as_of: dt.datetime | None = None) -
     ]
     if as_of is not None:
         hired_at = F.col("hire_date").cast("timestamp")
-        as_of_lit = F.lit(as_of).cast("timestamp")
+        as_of_lit = instant(as_of)
         year_cut = as_of_lit - F.expr("INTERVAL 1 YEAR")
         month_cut = as_of_lit - F.expr("INTERVAL 1 MONTH")
         aggs += [

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
+from tidewater.functions.time import collected_utc
 from tidewater.operators import feeds, hr, quality, sales
 from tidewater.session import job, run_dir, table_location
 from tidewater.sources import csv, jdbc, snapshots
@@ -105,7 +106,7 @@ def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
     one = posts.filter(F.col("response_id") == first["response_id"])
     recs = J.unwrap(one, keep=("response_id",), with_raw=True).filter(F.col("status") == "ok")
     table = feeds.records_table(recs)
-    run_time = first["requested_at"].replace(tzinfo=None)
+    run_time = collected_utc(first["requested_at"])
     return snapshots.write_snapshot(table, folder or run_dir(spark, "snapshots"), prefix, first["url"], run_time)
 
 

@@ -61,7 +61,7 @@ def fetch_with_retries(url: str, transport: Transport, max_attempts: int = MAX_A
     (attempt, error) entry per failed attempt. With ``retry_all`` every
     response but a 200 is retried."""
     errors = []
-    started = pd.Timestamp.now(tz="UTC").tz_localize(None)
+    started = pd.Timestamp.now(tz="UTC")
     resp = Response(None, None, "not fetched")
     attempt = 0
     for attempt in range(1, max_attempts + 1):
@@ -87,8 +87,9 @@ def fetch_urls(urls: DataFrame, landing: str, transport: Transport = urllib_tran
         for pdf in batches:
             rows = [fetch_with_retries(u, transport, max_attempts, delay, timeout, retry_all=retry_all)
                     for u in pdf[url_col]]
-            yield pd.DataFrame(rows, columns=["url", "requested_at", "status", "body", "attempts", "errors"]) \
-                .astype({"status": "Int32", "attempts": "int32"})
+            out = pd.DataFrame(rows, columns=["url", "requested_at", "status", "body", "attempts", "errors"])
+            yield out.astype({"status": "Int32", "attempts": "int32",
+                              "requested_at": "datetime64[us, UTC]"})
 
     fetched = urls.select(url_col).mapInPandas(fetch, FETCH_SCHEMA)
     fetched.write.mode("errorifexists").parquet(landing)

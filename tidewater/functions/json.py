@@ -109,11 +109,16 @@ def raw_field(v: Column, name: str) -> Column:
     return F.to_json(field(v, name))
 
 
+#: Largest magnitude of an epoch in seconds that converts to a timestamp.
+MAX_EPOCH_S = 9223372036854
+
+
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:
     """Fractional epoch seconds (decimal) to a timestamp, rounded half up to the
-    nearest microsecond."""
-    micros = F.round(seconds.cast("decimal(38,9)") * F.lit(1000000), 0).cast("bigint")
-    return F.timestamp_micros(micros)
+    nearest microsecond; NULL beyond +/-9223372036854 s, so no value overflows."""
+    exact = seconds.try_cast("decimal(38,9)")
+    micros = F.round(exact * F.lit(1000000), 0).try_cast("bigint")
+    return F.when(exact.between(-MAX_EPOCH_S, MAX_EPOCH_S), F.timestamp_micros(micros))
 
 
 def to_json_message(*cols: str) -> Column:

@@ -10,6 +10,7 @@ read the landed bodies instead of fetching again.
 
 from __future__ import annotations
 
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -46,8 +47,9 @@ def urllib_transport(url: str, timeout: float) -> Response:
     except urllib.error.HTTPError as exc:
         body = exc.read().decode("utf-8", errors="replace") if exc.fp else None
         return Response(exc.code, body)
-    except (urllib.error.URLError, TimeoutError, ConnectionError, OSError) as exc:
-        return Response(None, None, str(exc))
+    except (urllib.error.URLError, http.client.HTTPException, OSError, ValueError, TypeError,
+            AttributeError) as exc:
+        return Response(None, None, f"{type(exc).__name__}: {exc}")
 
 
 def _retryable(resp: Response) -> bool:
@@ -65,7 +67,10 @@ def fetch_with_retries(url: str, transport: Transport, max_attempts: int = MAX_A
     resp = Response(None, None, "not fetched")
     attempt = 0
     for attempt in range(1, max_attempts + 1):
-        resp = transport(url, timeout)
+        try:
+            resp = transport(url, timeout)
+        except Exception as exc:
+            resp = Response(None, None, f"{type(exc).__name__}: {exc}")
         if resp.status != 200:
             errors.append({"attempt": attempt,
                            "error": resp.error if resp.status is None else f"HTTP {resp.status}"})

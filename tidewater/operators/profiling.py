@@ -15,6 +15,10 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(name).alias("table"), F.col("row_count").cast("bigint").alias("row_count"))
         for name, df in tables.items()]
+    if not parts:
+        from pyspark.sql import SparkSession
+
+        return SparkSession.active().createDataFrame([], "table string, row_count bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -89,3 +89,14 @@ def test_check_suite_reports_all_fourteen_tests(spark, sf001):
     except ChecksFailed:
         raised = True
     assert raised == any(not r.passed for r in rows.values())
+
+
+def test_materialize_as_view_or_table(spark, scratch):
+    import pytest
+
+    df = spark.createDataFrame([(1, "a")], "id bigint, v string")
+    assert customers.materialize(df, "model_view_probe", "view").count() == 1
+    assert spark.table("model_view_probe").count() == 1
+    assert customers.materialize(df, "model_table_probe", "table", f"{scratch}/t").count() == 1
+    with pytest.raises(ValueError):
+        customers.materialize(df, "x", "cube")

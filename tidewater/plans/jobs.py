@@ -102,7 +102,7 @@ def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
         first = posts.filter(F.col("response_id") == response_id).select(
             "response_id", "url", "requested_at").first()
     if first is None:
-        raise LookupError("no posts response to snapshot")
+        return spark.createDataFrame([], snapshots.METADATA_SCHEMA)
     one = posts.filter(F.col("response_id") == first["response_id"])
     recs = J.unwrap(one, keep=("response_id",), with_raw=True).filter(F.col("status") == "ok")
     table = feeds.records_table(recs)
@@ -127,8 +127,6 @@ def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
     info = ok.groupBy("snapshot").agg(F.first("url").alias("source"), F.min("requested_at").alias("ts"))
     fields = fields.join(info, "snapshot").select(
         "snapshot", "source", F.date_format("ts", "yyyy-MM-dd HH:mm:ss").alias("timestamp"), "fields")
-    table = feeds.records_table(ok, order_cols=("requested_at", "pos"))
-    with_name = ok.select("snapshot", *[J.field(F.col("rec"), c, "string").alias(c) for c in table.columns])
     failed = recs.filter(F.col("status") == "error").select(
         F.lit("failed").alias("status"),
         F.concat(F.lit("error_log_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)).alias("filename"),
@@ -136,6 +134,11 @@ def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
         F.col("url").alias("source"), F.lit("no records in the response").alias("message"))
     failed.write.mode("errorifexists").json(f"{folder}/error_logs")
+    table = feeds.records_table(ok, order_cols=("requested_at", "pos"))
+    if not table.columns:
+        recs.unpersist()
+        return spark.createDataFrame([], snapshots.METADATA_SCHEMA + ", fields array<string>")
+    with_name = ok.select("snapshot", *[J.field(F.col("rec"), c, "string").alias(c) for c in table.columns])
     meta = snapshots.write_snapshots(with_name, fields, folder)
     recs.unpersist()
     return meta
@@ -229,8 +232,9 @@ def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
     recs = J.unwrap(good, keep=("backup", "url", "requested_at"), keys=("items",), with_raw=True)
     recs = recs.filter(F.col("status") == "ok").persist(StorageLevel.MEMORY_AND_DISK)
     raw_fields = feeds.records_table(recs, order_cols=("requested_at", "pos")).columns
-    backup = recs.select("backup", *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
-    csv.write_csv(backup.repartition("backup"), f"{folder}/backups", partition_by="backup")
+    if raw_fields:
+        backup = recs.select("backup", *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
+        csv.write_csv(backup.repartition("backup"), f"{folder}/backups", partition_by="backup")
     tokens_path = tokens_path or f"{folder}/tokens"
     version, current = ensure_tokens_table(spark, tokens_path)
     records = feeds.normalize_tokens(recs, fetch_time=F.col("requested_at"),

@@ -25,6 +25,7 @@ def test_model_is_kept_as_a_table(spark, sf0001):
 
 
 def test_cancellation_nulls_and_fills(spark):
+    # Customers and orders made up for the test, with the odd cases of the model.
     t = dt.datetime(2024, 1, 1)
     cust = spark.createDataFrame(
         [(1, "A", "a@x", t), (2, "B", None, t), (3, "C", "c@x", t)],

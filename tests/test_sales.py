@@ -26,6 +26,7 @@ def test_matches_duckdb(spark, request, root_name, plan, sql):
 
 
 def _opps(spark, flags, person="p"):
+    # Opportunity rows made up for the test; only the closed flags vary.
     rows = [(dt.date(2024, 1, 1), person, "lead", "seg", "r", dt.date(2024, 1, 31), 1.0, "Lead", 0.1, f, None, None)
             for f in flags]
     return spark.createDataFrame(rows, "entry_date date, salesperson string, lead_name string, segment string, "

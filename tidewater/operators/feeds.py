@@ -200,25 +200,23 @@ def empty_tokens(spark) -> DataFrame:
 UPSERT_BROADCAST_MAX_KEYS = 100_000
 
 
-def _outer_by_address(t: DataFrame, b: DataFrame, batch_max_keys: int) -> DataFrame:
-    """Full outer join of table rows ``t`` and batch rows ``b`` on address.
-
-    When the batch holds at most ``batch_max_keys`` addresses (counted first),
-    it is broadcast and the join is assembled from an inner join, an anti join
-    of the table and an anti join of the batch against the matched keys, so the
-    large table is scanned but never shuffled. Larger batches use a shuffled
-    full outer join.
+def _split_by_address(t: DataFrame, b: DataFrame, batch_max_keys: int) -> tuple[DataFrame, DataFrame]:
+    """Match batch rows ``b`` to table rows ``t`` by address.
+
+    Returns (table rows with their batch row when matched, batch rows of new
+    addresses). The large table is joined once, by a left join; new addresses
+    come from a semi join on the table's address column alone. When the batch
+    holds at most ``batch_max_keys`` addresses (counted first) it is broadcast,
+    so the table is scanned but never shuffled.
     """
     on = F.col("t_address") == F.col("b_address")
-    if b.count() > batch_max_keys:
-        return t.join(b, on, "full_outer")
-    small = F.broadcast(b)
-    matched = t.join(small, on, "inner")
-    table_only = t.join(F.broadcast(b.select("b_address")), on, "left_anti")
-    matched_keys = t.select("t_address").join(F.broadcast(b.select("b_address")), on, "left_semi")
-    batch_only = b.join(matched_keys, on, "left_anti")
-    return (matched.unionByName(table_only, allowMissingColumns=True)
-            .unionByName(batch_only, allowMissingColumns=True))
+    small = b.count() <= batch_max_keys
+    batch = F.broadcast(b) if small else b
+    batch_keys = F.broadcast(b.select("b_address")) if small else b.select("b_address")
+    table_side = t.join(batch, on, "left")
+    matched_keys = t.select("t_address").join(batch_keys, on, "left_semi")
+    new_side = b.join(matched_keys, on, "left_anti")
+    return table_side, new_side
 
 
 def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
@@ -234,9 +232,10 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
 
     The batch is reduced to one row per address with ``max_by``/``min_by`` on
     the order (a partial aggregate, so a popular address never gathers in one
-    task), then matched with the table by address: a batch of at most
-    ``batch_max_keys`` addresses is broadcast so the table is never shuffled;
-    a larger one is full-outer-joined.
+    task), then matched with the table by address: the table is left-joined
+    once (the batch broadcast when it holds at most ``batch_max_keys``
+    addresses, so the table is never shuffled), and new addresses come from a
+    semi join on the table's address column.
 
     With ``keep_order`` the result also carries ``__last_order`` and
     ``__first_order`` (the order of the records that supplied each address's
@@ -259,7 +258,7 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
     t = current.select(*[F.col(c).alias(f"t_{c}") for c in (*TOKEN_COLUMNS, "__last_order", "__first_order")])
     b = batch.select(F.col("address").alias("b_address"), F.col("last").alias("b_last"),
                      F.col("first").alias("b_first"))
-    joined = _outer_by_address(t, b, batch_max_keys)
+    table_side, new_side = _split_by_address(t, b, batch_max_keys)
     in_batch = F.col("b_address").isNotNull()
     in_table = F.col("t_address").isNotNull()
     newer = in_batch & (~in_table | F.col("t___last_order").isNull()
@@ -280,11 +279,12 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
         F.when(newer, F.col("b_last.__o")).otherwise(F.col("t___last_order")).alias("__last_order"),
         F.when(earlier, F.col("b_first.__o")).otherwise(F.col("t___first_order")).alias("__first_order"),
     ]
-    merged = joined.select(*merged_cols)
-    kept = merged.filter(F.col("id").isNotNull())
+    kept = table_side.select(*merged_cols)
     null_rows = records.filter(F.col("address").isNull()).select(
         *NORMALIZED_COLUMNS, order.alias("__last_order"), order.alias("__first_order"))
-    fresh = merged.filter(F.col("id").isNull()).drop("id").unionByName(null_rows)
+    no_table_row = [F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields]
+    new_rows = new_side.select("*", *no_table_row).select(*merged_cols)
+    fresh = new_rows.drop("id").unionByName(null_rows)
     numbered = assign_ids(fresh, max_id(table) + 1)
     old_null = table.filter(F.col("address").isNull())
     for c in ("__last_order", "__first_order"):

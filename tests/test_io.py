@@ -7,7 +7,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidewater.plans import jobs
 from tidewater.sources import csv, jdbc, snapshots

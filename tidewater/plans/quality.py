@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import feeds, profiling, quality
-from tidewater.session import job
+from tidewater.session import job, run_dir
 from tidewater.sources.tables import RAW_TABLES, read_table
 from tidewater.functions import json as J
 
@@ -78,7 +78,23 @@ def check_types(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_types(posts_table(spark, root))
 
 
+#: Columns of a validation report.
+REPORT_SCHEMA = ("row_count bigint, column_count int, has_required_columns boolean, "
+                 "no_empty_required boolean, unique_ids boolean, no_duplicates boolean, "
+                 "valid_types boolean, status string")
+
+
 @job
-def validation_report(spark: SparkSession, root: str,
-                      required: Sequence[str] = ("id", "title", "body")) -> DataFrame:
-    return quality.validation_report(posts_table(spark, root), required)
+def validation_report(spark: SparkSession, root: str, required: Sequence[str] = ("id", "title", "body"),
+                      report_path: str | None = None, fail_on_invalid: bool = False) -> DataFrame:
+    """Validate the posts records table; the one-row report is written as JSON
+    (to ``report_path``, by default a fresh folder of the shared checkpoint
+    folder) and, with ``fail_on_invalid``, an invalid verdict raises after it."""
+    path = report_path or run_dir(spark, "posts-validation")
+    quality.validation_report(posts_table(spark, root), required).coalesce(1).write.mode(
+        "errorifexists").json(path)
+    report = spark.read.schema(REPORT_SCHEMA).json(path)
+    if fail_on_invalid and not report.filter("status = 'valid'").count():
+        raise quality.ChecksFailed(f"the posts records are invalid (report at {path})")
+    return report
+

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import SHINGLE_WORDS, SPACES_AND_PUNCTUATION, hash_words, mix, shingle, split_words
+from tidewater.llm.text import SHINGLE_WORDS, SPACES_AND_PUNCTUATION, bounded, hash_words, mix, shingle, split_words
 from tidewater.session import job
 from tidewater.sources.tables import read_table
 
@@ -136,7 +136,7 @@ def find_passages(docs: DataFrame, items: DataFrame, items_at_once: int = ITEMS_
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             index = _Items(*zip(*shared.value))
-            for batch in batches if len(index.shingles) else ():
+            for batch in bounded(batches) if len(index.shingles) else ():
                 if found := _search(index, batch.column("text")):
                     text, item, first, length, similarity = zip(*found)
                     yield pa.record_batch({

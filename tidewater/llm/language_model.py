@@ -171,12 +171,14 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     # Texts that tune the weights have blocks of their own, so tuning reads only those.
     dealt = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.when(F.col("role") == 2, blocks // 8 + 1).otherwise(blocks))
     docs = docs.withColumn("block", F.when(F.col("role") == 2, -1 - dealt).otherwise(dealt))
+    # The numbers of tasks follow the data, not the session's shuffle setting.
+    docs = docs.repartition(2 * blocks, "block")
     asked = docs.groupBy("block").applyInArrow(_ask(blocks), ASKED)
-    asked.groupBy("part").applyInArrow(_total, TOTALS).write.parquet(f"{folder}/totals")
+    asked.repartition(2 * blocks, "part").groupBy("part").applyInArrow(_total, TOTALS).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     tokens, tuned = (int(x or 0) for x in totals.filter(F.col("part") < blocks).agg(F.sum("tokens"), F.sum("tuned_tokens")).first())
     vocabulary = totals.filter(F.col("part") < blocks).agg(F.sum("seen")).first()[0] or 0
-    replies = totals.select("part", "block", "counts", "tuned")
+    replies = totals.select("part", "block", "counts", "tuned").repartition(2 * blocks, "block")
 
     def tune(key: tuple[pa.Scalar, ...], texts: pa.Table, counts: pa.Table) -> pa.Table:
         found = _estimate(_read_block(texts["text"]), counts, tokens - tuned, deleted=True)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
-from tidewater.llm.text import Bags, mix, text_bags
+from tidewater.llm.text import Bags, bounded, mix, text_bags
 from tidewater.session import job, shared_dir
 from tidewater.sources.tables import read_table
 
@@ -76,7 +76,7 @@ def signatures(bags: Bags, n_texts: int, slots: int = SLOTS) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         found, n = text_bags(batch.column("text")), batch.num_rows
         times = signatures(found, n).view(np.uint64).reshape(n, BANDS, BAND_SLOTS)
         bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
@@ -104,7 +104,7 @@ def _similarities(left: pa.Array, right: pa.Array) -> np.ndarray:
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches, "text_b", 2_000_000):
         yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b"), "similarity": pa.array(
             _similarities(batch.column("text_a"), batch.column("text_b")))})
 

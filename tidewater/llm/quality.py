@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import hash_words, mix, split_words, text_bytes
+from tidewater.llm.text import bounded, hash_words, mix, split_words, text_bytes
 from tidewater.session import job
 from tidewater.sources.tables import read_table
 
@@ -129,7 +129,7 @@ def learn_quality(docs: DataFrame, training: int = TRAINING_DOCUMENTS) -> Qualit
     model that calls every text good."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in bounded(batches):
             found = _traits(batch.column("text"))
             owners, buckets, values = _rows(found, batch.num_rows)
             ends = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, constant = shared.value
-        for batch in batches:
+        for batch in bounded(batches):
             found = _traits(batch.column("text"))
             owners, buckets, values = _rows(found, batch.num_rows)
             margin = np.bincount(owners, values * weights[buckets], batch.num_rows) + constant

@@ -8,6 +8,7 @@ no Python string is made. A NULL text counts as an empty one.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +47,18 @@ def mix(x: np.ndarray | np.uint64, salt: int = 0) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that hold about ``size`` bytes of text at most (one row
+    at least), so that the arrays made from them stay small."""
+    for batch in batches:
+        ends = text_bytes(batch.column(column))[1][1:]
+        at = 0
+        while at < len(ends):
+            until = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, until - at)
+            at = until
+
+
 class Words(NamedTuple):
     """Words of a batch in text order; text ``i`` owns ``ends[i-1]:ends[i]``."""
 

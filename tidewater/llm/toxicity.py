@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.text import SPACES_AND_PUNCTUATION, Words, hash_words, mix, split_words
+from tidewater.llm.text import SPACES_AND_PUNCTUATION, Words, bounded, hash_words, mix, split_words
 from tidewater.session import job
 from tidewater.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def _features(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in bounded(batches):
         words, features = _features(batch.column("text"))
         owners = words.owners()
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
@@ -145,7 +145,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        for batch in batches:
+        for batch in bounded(batches):
             words, features = _features(batch.column("text"))
             values = _scores(m, words, features)
             counts, found = words.counts(), [[] for _ in range(batch.num_rows)]

@@ -100,8 +100,10 @@ def epoch_ms_to_timestamp(ms: Column) -> Column:
 
 
 def epoch_field(v: Column, name: str) -> Column:
-    """Epoch-millisecond field of a variant record (number or numeric text)."""
-    return epoch_ms_to_timestamp(field(v, name, "bigint"))
+    """Epoch-millisecond field of a variant record: an integer, or text holding one.
+    Anything else, booleans included, gives NULL."""
+    text = F.trim(field(v, name, "string"))
+    return epoch_ms_to_timestamp(F.when(text.rlike(r"^[+-]?\d+$"), text.try_cast("bigint")))
 
 
 def raw_field(v: Column, name: str) -> Column:

@@ -35,8 +35,9 @@ def assign_ids(df: DataFrame, start: int, id_col: str = "id") -> DataFrame:
         running += n
     if not offsets:
         return stable.withColumn(id_col, F.lit(None).cast("bigint"))
-    offset_map = F.create_map(*[x for pid, off in offsets.items() for x in (F.lit(pid), F.lit(off))])
+    # One row per partition, so the table stays small however many rows there are.
+    starts = df.sparkSession.createDataFrame(list(offsets.items()), "__pid int, __offset long")
     local = F.col("__mono") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
-    numbered = tagged.withColumn(
-        id_col, (F.lit(start) + F.element_at(offset_map, F.col("__pid")) + local).cast("bigint"))
-    return numbered.drop("__pid", "__mono")
+    numbered = tagged.join(F.broadcast(starts), "__pid").withColumn(
+        id_col, (F.lit(start) + F.col("__offset") + local).cast("bigint"))
+    return numbered.drop("__pid", "__mono", "__offset")

@@ -14,8 +14,8 @@ document never looks at points far above its counts.
 
 Documents that share a band of slots are candidates, and every candidate is
 verified on its texts. Within a band all members are compared with one hub first;
-those it leaves over are compared with a second hub, and what is then still in
-different components is compared across them. So no link within a band is lost,
+those it leaves over are compared with a few random neighbours, and what is then still
+in different components is compared across them. So no link within a band is lost,
 while a group of thousands of copies costs thousands of comparisons, not millions.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -37,6 +37,12 @@ SIMILARITY = 0.8
 #: 24 bands of 5 slots find a pair at exactly 0.8 with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
+#: A sketch holds two bits of every slot. Near copies at exactly 0.8 differ in 24 bits on
+#: average and in more than this with a probability of about 0.00001.
+SKETCH_BITS = 49
+#: Others of its band that a member is compared with when the hub is no near copy, and
+#: members of a band that are put in order together.
+NEIGHBOURS, PART_MEMBERS = 4, 5000
 
 
 def signatures(bags: Bags, n_texts: int, slots: int = SLOTS) -> np.ndarray:
@@ -85,12 +91,16 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = np.zeros((2, n), np.uint64)
         for k in range(2):
             np.add.at(prints[k], found.owners, mix(mix(found.hashes, 9 + k) ^ found.counts.astype(np.uint64), 11 + k))
+        drawn = mix(times.reshape(n, SLOTS), 13)
+        bits = np.concatenate([drawn & np.uint64(1), drawn >> np.uint64(1) & np.uint64(1), np.zeros((n, 256 - 2 * SLOTS), np.uint64)], 1)
+        bits = np.packbits(bits.astype(np.uint8), axis=1).view(np.int64).ravel()
         filled = np.bincount(found.owners, minlength=n) > 0
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").cast(pa.int64()),
             "print": pa.array(prints[0].view(np.int64)), "print2": pa.array(prints[1].view(np.int64)),
             "bands": pa.ListArray.from_arrays(
                 pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.view(np.int64).ravel())),
+            "bits": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * 4), pa.array(bits)),
             "filled": pa.array(filled)})
 
 
@@ -133,11 +143,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text").filter("doc_id is not null")
     sketches = docs.mapInArrow(
-        _sketch, "doc_id long, print long, print2 long, bands array<long>, filled boolean").checkpoint()
+        _sketch, "doc_id long, print long, print2 long, bands array<long>, bits array<long>, filled boolean").checkpoint()
     same = sketches.filter("filled").groupBy("print", "print2").agg(F.min_by(
-        F.struct("doc_id", "bands"), "doc_id").alias("first"))
-    classes = same.select("print", "print2", F.col("first.doc_id").alias("first_id"), "first.bands")
-    links = _links(classes.select("first_id", F.explode("bands").alias("band")), docs)
+        F.struct("doc_id", "bands", "bits"), "doc_id").alias("first"))
+    classes = same.select("print", "print2", F.col("first.doc_id").alias("first_id"), "first.bands", "first.bits")
+    links = _links(classes.select("first_id", F.explode("bands").alias("band")), classes.select("first_id", "bits"), docs)
     to_first = sketches.filter("filled").select("doc_id", "print", "print2").join(
         classes.select("print", "print2", "first_id"), ["print", "print2"]).select("doc_id", "first_id")
     groups = connected_components(links)
@@ -148,44 +158,62 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "kept", F.col("doc_id") == F.col("group_id"))
 
 
-def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """Verified links (a, b) that connect all near copies among the members (first_id)
     of each band."""
-    members = _with_hubs(members, 0)
     first = _compare_with_hubs(members, texts)
-    lost = first.filter(F.col("near") < SIMILARITY)
-    second = _compare_with_hubs(_with_hubs(lost.select("band", "first_id"), 1), texts)
-    links = first.union(second).filter((F.col("near") >= SIMILARITY) & (F.col("hub") != F.col("first_id"))).select(
-        F.least("hub", "first_id").alias("a"), F.greatest("hub", "first_id").alias("b")).distinct().checkpoint()
+    near = F.col("similarity") >= SIMILARITY
+    links = first.filter((F.col("near") >= SIMILARITY) & (F.col("hub") != F.col("first_id"))).select(
+        F.least("hub", "first_id").alias("a"), F.greatest("hub", "first_id").alias("b"))
+    links = links.union(_compare(_neighbours(first), texts).filter(near).select("a", "b")).distinct().checkpoint()
     # What is left are pairs of different components. One minus the similarity is a
     # metric, so members whose similarities to the hub differ by more than 0.2 can't
-    # be near copies of each other.
+    # be near copies of each other, nor can those whose sketches differ much. Both are
+    # conditions of the join, so a band full of texts with one passage in common gives
+    # no rows.
     parts = connected_components(links).withColumnRenamed("node", "first_id")
-    placed = first.join(parts, "first_id", "left").select(
-        "band", "first_id", "near", F.coalesce("component", "first_id").alias("part"))
+    placed = first.join(parts, "first_id", "left").join(sketches, "first_id").select(
+        "band", "first_id", "near", F.coalesce("component", "first_id").alias("part"), "bits")
     apart = placed.filter(F.col("near") < SIMILARITY).select(
-        "band", F.col("first_id").alias("x"), F.col("near").alias("near_x"), F.col("part").alias("part_x"))
+        "band", F.col("first_id").alias("x"), F.col("near").alias("near_x"), F.col("part").alias("part_x"), F.col("bits").alias("bits_x"))
+    differing = sum((F.bit_count(F.col("bits")[k].bitwiseXOR(F.col("bits_x")[k])) for k in range(4)), F.lit(0))
     pairs = (apart.join(placed, "band")
              .filter((F.col("part") != F.col("part_x")) & (F.col("near") < 1)
-                     & (F.abs(F.col("near") - F.col("near_x")) <= 1 - SIMILARITY + 1e-9))
+                     & (F.abs(F.col("near") - F.col("near_x")) <= 1 - SIMILARITY + 1e-9)
+                     & (differing <= SKETCH_BITS))
              .select(F.least("x", "first_id").alias("a"), F.greatest("x", "first_id").alias("b")).distinct())
-    return links.union(_compare(pairs, texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    return links.union(_compare(pairs, texts).filter(near).select("a", "b"))
 
 
-def _with_hubs(members: DataFrame, salt: int) -> DataFrame:
+def _neighbours(members: DataFrame) -> DataFrame:
+    """Pairs of each member that isn't near its hub with a few others of the band, next
+    to it in a random order. In a large group whose texts are near copies of some others
+    only, these few links already join nearly all of them. Large bands are ordered in
+    parts of bounded size."""
+    lost = F.col("near") < SIMILARITY
+    part = F.pmod(F.xxhash64("first_id", F.lit(1)), F.ceil(F.col("n") / PART_MEMBERS))
+    order = Window.partitionBy("band", part).orderBy(F.xxhash64("first_id", "band"), "first_id")
+    following = F.array(*[F.lead(F.struct("first_id", lost.alias("lost")), k).over(order) for k in range(1, NEIGHBOURS + 1)])
+    return (members.select("first_id", lost.alias("lost"), following.alias("all")).select("first_id", "lost", F.explode("all").alias("next"))
+            .filter("next is not null and (lost or next.lost)")
+            .select(F.least("first_id", "next.first_id").alias("a"), F.greatest("first_id", "next.first_id").alias("b")).distinct())
+
+
+def _with_hubs(members: DataFrame) -> DataFrame:
     """Members of bands that hold several, with the band's hub: the first in a random
     order that all bands share, so that a large group of copies likely supplies it."""
-    order = F.xxhash64("first_id", F.lit(salt))
+    order = F.xxhash64("first_id")
     hubs = members.groupBy("band").agg(F.min_by("first_id", order).alias("hub"), F.count("*").alias("n"))
-    return members.join(hubs.filter("n > 1").drop("n"), "band")
+    return members.join(hubs.filter("n > 1"), "band")
 
 
 def _compare_with_hubs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Each member's similarity to its hub as ``near``; 1 for the hub itself."""
+    members = _with_hubs(members)
     pairs = members.filter("first_id != hub").select(F.col("hub").alias("a"), F.col("first_id").alias("b")).distinct()
     known = _compare(pairs, texts).select(F.col("a").alias("hub"), F.col("b").alias("first_id"), "similarity")
     return members.join(known, ["hub", "first_id"], "left").select(
-        "band", "hub", "first_id", F.coalesce("similarity", F.lit(1.0)).alias("near")).checkpoint()
+        "band", "hub", "n", "first_id", F.coalesce("similarity", F.lit(1.0)).alias("near")).checkpoint()
 
 
 @job

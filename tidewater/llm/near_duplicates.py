@@ -15,8 +15,9 @@ document never looks at points far above its counts.
 Documents that share a band of slots are candidates, and every candidate is
 verified on its texts. Within a band all members are compared with one hub first;
 those it leaves over are compared with a second hub, and what is then still in
-different components is compared across them. So no link within a band is lost,
-while a group of thousands of copies costs thousands of comparisons, not millions.
+different components is compared across them where the rarer shingles of both allow
+it. So no link within a band is lost, while a group of thousands of copies costs
+thousands of comparisons, not millions, and so do thousands of texts of one mould.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
@@ -75,6 +76,24 @@ def signatures(bags: Bags, n_texts: int, slots: int = SLOTS) -> np.ndarray:
     return times.reshape(n_texts, slots)
 
 
+def _prints(found: Bags, n_texts: int, k: int) -> np.ndarray:
+    """A fingerprint of each text's shingle multiset; ``k`` tells independent ones apart."""
+    prints = np.zeros(n_texts, np.uint64)
+    np.add.at(prints, found.owners, mix(mix(found.hashes, 9 + k) ^ found.counts.astype(np.uint64), 11 + k))
+    return prints
+
+
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each text and distinct shingle; ``size`` counts all the text's shingles."""
+    for batch in bounded(batches):
+        found, n = text_bags(batch.column("text")), batch.num_rows
+        sizes = np.bincount(found.owners, found.counts, n).astype(np.int32)
+        yield pa.record_batch({
+            "first_id": batch.column("doc_id").take(pa.array(found.owners)),
+            "print": pa.array(_prints(found, n, 0).view(np.int64)[found.owners]), "size": pa.array(sizes[found.owners]),
+            "shingle": pa.array(found.hashes.view(np.int64)), "copies": pa.array(found.counts.astype(np.int32))})
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         found, n = text_bags(batch.column("text")), batch.num_rows
@@ -82,9 +101,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for slot in range(BAND_SLOTS):
             bands = mix(bands ^ times[:, :, slot], 8)
-        prints = np.zeros((2, n), np.uint64)
-        for k in range(2):
-            np.add.at(prints[k], found.owners, mix(mix(found.hashes, 9 + k) ^ found.counts.astype(np.uint64), 11 + k))
+        prints = [_prints(found, n, k) for k in range(2)]
         filled = np.bincount(found.owners, minlength=n) > 0
         yield pa.record_batch({
             "doc_id": batch.column("doc_id").cast(pa.int64()),
@@ -157,19 +174,38 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     second = _compare_with_hubs(_with_hubs(lost.select("band", "first_id"), 1), texts)
     links = first.union(second).filter((F.col("near") >= SIMILARITY) & (F.col("hub") != F.col("first_id"))).select(
         F.least("hub", "first_id").alias("a"), F.greatest("hub", "first_id").alias("b")).distinct().checkpoint()
-    # What is left are pairs of different components. One minus the similarity is a
-    # metric, so members whose similarities to the hub differ by more than 0.2 can't
-    # be near copies of each other.
+    # What is left are pairs of different components, of which at least one member is
+    # no near copy of its hub.
     parts = connected_components(links).withColumnRenamed("node", "first_id")
-    placed = first.join(parts, "first_id", "left").select(
-        "band", "first_id", "near", F.coalesce("component", "first_id").alias("part"))
-    apart = placed.filter(F.col("near") < SIMILARITY).select(
-        "band", F.col("first_id").alias("x"), F.col("near").alias("near_x"), F.col("part").alias("part_x"))
-    pairs = (apart.join(placed, "band")
-             .filter((F.col("part") != F.col("part_x")) & (F.col("near") < 1)
-                     & (F.abs(F.col("near") - F.col("near_x")) <= 1 - SIMILARITY + 1e-9))
-             .select(F.least("x", "first_id").alias("a"), F.greatest("x", "first_id").alias("b")).distinct())
-    return links.union(_compare(pairs, texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    crowded = first.groupBy("band").agg(F.min("near").alias("least")).filter(F.col("least") < SIMILARITY)
+    left = (first.join(crowded, "band", "left_semi").groupBy("first_id").agg((F.min("near") < SIMILARITY).alias("apart"))
+            .join(parts, "first_id", "left").withColumn("part", F.coalesce("component", "first_id")).drop("component").checkpoint())
+    return links.union(_compare(_pairs_across(left, texts), texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+
+
+def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``members`` (first_id, part, apart) in different parts, at least
+    one of them apart, that may be near copies.
+
+    Each text's shingles are put in one order, rarest first. Near copies share so many
+    that their first common shingle stands early in both: what follows it must suffice
+    for the similarity. Texts of one mould share its frequent shingles, which stand
+    last, so they only meet where they share rare ones too.
+    """
+    found = (texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+             .mapInArrow(_shingle_rows, "first_id long, print long, size int, shingle long, copies int").checkpoint())
+    shared = found.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
+    text = Window.partitionBy("first_id", "print")
+    following = text.orderBy(F.desc("n"), "shingle")
+    early = (found.join(shared, "shingle").withColumn("rest", F.sum("copies").over(following))
+             .filter(F.col("rest") >= SIMILARITY * F.col("size")).select("first_id", "size", "shingle", "rest")
+             .join(members, "first_id").checkpoint())
+    other = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("first_id", "size", "rest", "part", "apart")])
+    enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_b")) - 1e-9
+    return (early.filter("apart").join(other, "shingle")
+            .filter((F.col("part") != F.col("part_b")) & (F.least("rest", "rest_b") >= enough)
+                    & (~F.col("apart_b") | (F.col("first_id") < F.col("first_id_b"))))
+            .select(F.least("first_id", "first_id_b").alias("a"), F.greatest("first_id", "first_id_b").alias("b")).distinct())
 
 
 def _with_hubs(members: DataFrame, salt: int) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.text import Bags, bounded, mix, text_bags
-from tidewater.session import job, shared_dir
+from tidewater.session import job, run_dir, shared_dir
 from tidewater.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -174,12 +174,15 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     second = _compare_with_hubs(_with_hubs(lost.select("band", "first_id"), 1), texts)
     links = first.union(second).filter((F.col("near") >= SIMILARITY) & (F.col("hub") != F.col("first_id"))).select(
         F.least("hub", "first_id").alias("a"), F.greatest("hub", "first_id").alias("b")).distinct().checkpoint()
-    # What is left are pairs of different components, of which at least one member is
-    # no near copy of its hub.
+    # What is left are pairs of different components in bands where some member is no
+    # near copy of the hub. All pairs with a hub are settled.
     parts = connected_components(links).withColumnRenamed("node", "first_id")
-    crowded = first.groupBy("band").agg(F.min("near").alias("least")).filter(F.col("least") < SIMILARITY)
-    left = (first.join(crowded, "band", "left_semi").groupBy("first_id").agg((F.min("near") < SIMILARITY).alias("apart"))
-            .join(parts, "first_id", "left").withColumn("part", F.coalesce("component", "first_id")).drop("component").checkpoint())
+    others = (first.filter("first_id != hub").join(parts, "first_id", "left")
+              .select("band", "first_id", F.coalesce("component", "first_id").alias("part"), (F.col("near") < SIMILARITY).alias("apart")))
+    crowded = others.groupBy("band").agg(
+        F.count("*").alias("n"), F.count_if("apart").alias("n_apart"), F.min("part").alias("low"), F.max("part").alias("high")
+    ).filter("n_apart > 0 and low < high and not (n = 2 and n_apart = 2)")
+    left = others.join(crowded, "band", "left_semi").groupBy("first_id", "part").agg(F.bool_or("apart").alias("apart")).checkpoint()
     return links.union(_compare(_pairs_across(left, texts), texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
 
 
@@ -192,14 +195,16 @@ def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     for the similarity. Texts of one mould share its frequent shingles, which stand
     last, so they only meet where they share rare ones too.
     """
-    found = (texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-             .mapInArrow(_shingle_rows, "first_id long, print long, size int, shingle long, copies int").checkpoint())
+    folder = run_dir(texts.sparkSession, "shingles")
+    (texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+     .mapInArrow(_shingle_rows, "first_id long, print long, size int, shingle long, copies int").write.parquet(folder))
+    found = texts.sparkSession.read.parquet(folder)
     shared = found.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
-    text = Window.partitionBy("first_id", "print")
-    following = text.orderBy(F.desc("n"), "shingle")
-    early = (found.join(shared, "shingle").withColumn("rest", F.sum("copies").over(following))
-             .filter(F.col("rest") >= SIMILARITY * F.col("size")).select("first_id", "size", "shingle", "rest")
-             .join(members, "first_id").checkpoint())
+    following = Window.partitionBy("print").orderBy(F.desc("n"), "shingle")
+    sizes = found.select("first_id", "print", "size").distinct().join(members, "first_id")
+    early = (found.select("print", "shingle", "copies").join(shared, "shingle")
+             .withColumn("rest", F.sum("copies").over(following)).select("print", "shingle", "rest").join(sizes, "print")
+             .filter(F.col("rest") >= SIMILARITY * F.col("size")).drop("print").checkpoint())
     other = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("first_id", "size", "rest", "part", "apart")])
     enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_b")) - 1e-9
     return (early.filter("apart").join(other, "shingle")

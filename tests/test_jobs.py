@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import math
+import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_feeds import _log, py_unwrap
+from tidewater.functions.json import field
 from tidewater.operators import feeds
 from tidewater.plans import feeds as feed_plans
 from tidewater.plans import jobs
+from tidewater.sources.tables import latest_version
 
 
 def _num(v, integer=False):
@@ -142,3 +147,37 @@ def test_feed_job_rerun_adds_a_version(spark, sf001, scratch):
     assert again.count() == n + nulls
     versions = {r.version for r in spark.read.parquet(f"{scratch}/tokens").select("version").distinct().collect()}
     assert versions == {1, 2}
+
+
+def test_every_posts_round_leaves_a_snapshot_or_an_error_log(spark, sf001, scratch):
+    folder = f"{scratch}/posts"
+    jobs.job_api_to_csv(spark, sf001, folder=folder)
+    log = _log(sf001)
+    rounds = py_rounds_with_body(log[log.feed == "posts"])
+    headers, failed = {}, 0
+    for t, status, body in rounds:
+        records = py_unwrap(body) if status == 200 else []
+        if records:
+            headers["api_data_" + t.strftime("%Y%m%d_%H%M%S")] = list(dict.fromkeys(k for r in records for k in r))
+        else:
+            failed += 1
+    files = glob.glob(f"{folder}/snapshots/snapshot=*/*.csv")
+    written = {re.search("snapshot=([^/]+)", f)[1]: open(f, encoding="utf-8").readline().strip().split(",") for f in files}
+    assert written == headers
+    assert {re.search("name=([^/]+)", f)[1] for f in glob.glob(f"{folder}/metadata/name=*/*.json")} == set(headers)
+    logs = spark.read.json(f"{folder}/error_logs")
+    assert failed and logs.count() == failed == logs.filter("message is not null").count()
+
+
+def test_an_empty_table_is_not_an_absent_one(spark, scratch):
+    assert latest_version(spark, f"{scratch}/none") == (None, None)
+    for expected in (0, 0):
+        version, table = jobs.ensure_tokens_table(spark, f"{scratch}/empty")
+        assert (version, table.count(), table.columns) == (expected, 0, list(feeds.TOKEN_COLUMNS))
+
+
+def test_fields_may_have_any_name(spark):
+    # A made-up record with unusual field names.
+    rec = F.try_parse_json(F.lit('{"author\'s": 1, "a b": "2", "c\\\\d": "x", "e.f": true}'))
+    row = spark.range(1).select(*[field(rec, n, t) for n, t in (("author's", "bigint"), ("a b", "int"), ("c\\d", "string"), ("e.f", "boolean"), ("g'", "int"))]).first()
+    assert tuple(row) == (1, 2, "x", True, None)

@@ -21,12 +21,16 @@ MAX_EPOCH_MS = 9223372036854
 
 
 def _path(field: str) -> str:
-    return "$['" + field.replace("'", "\\'") + "']"
+    return f"$['{field}']"
 
 
 def field(v: Column, name: str, type_name: str = "variant") -> Column:
     """Field ``name`` of variant object ``v`` cast to ``type_name``; NULL when
-    absent or not castable (text holding a number casts to that number)."""
+    absent or not castable (text holding a number casts to that number). A name may
+    hold any character."""
+    if "'" in name or "\\" in name:
+        value = F.try_variant_get(v, "$", "map<string,variant>").getItem(name)
+        return F.try_variant_get(value, "$", type_name)
     return F.try_variant_get(v, _path(name), type_name)
 
 

@@ -81,12 +81,17 @@ def csv_export_table(spark: SparkSession, root: str, table: str = "employees",
 
 
 def _posts_records(log: DataFrame, prefix: str = "api_data") -> DataFrame:
-    """Records of each posts fetch round whose final response is a 200, with
-    the round's snapshot name ``<prefix>_<stamp>``."""
+    """Records of each posts fetch round with the round's snapshot name
+    ``<prefix>_<stamp>``. A round without a 200, or whose body holds no record, has
+    one row of status 'error' and the reason in ``message``."""
     rounds = feeds.replay_rounds(log.filter(F.col("feed") == "posts"))
-    good = rounds.filter(F.col("status") == 200).withColumn(
-        "snapshot", F.concat(F.lit(f"{prefix}_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)))
-    return J.unwrap(good, keep=("snapshot", "url", "requested_at"), with_raw=True)
+    good = F.coalesce(F.col("status") == 200, F.lit(False))
+    named = rounds.select(
+        "url", "requested_at", F.when(good, F.col("body")).alias("body"),
+        F.concat(F.lit(f"{prefix}_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)).alias("snapshot"),
+        F.when(good, "no records in the response")
+        .otherwise(F.element_at("errors", -1)["error"]).alias("message"))
+    return J.unwrap(named, keep=("snapshot", "url", "requested_at", "message"), with_raw=True)
 
 
 @job
@@ -112,10 +117,10 @@ def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
 
 def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
                            prefix: str = "api_data") -> DataFrame:
-    """Write every good round's snapshot in one job, error logs for the rest.
+    """Write every good round's snapshot and sidecar, and an error log for each other round.
 
-    The unwrapped records feed several jobs (field discovery, typing, the
-    snapshot and metadata writes), so they are persisted once for the run.
+    The unwrapped records feed several jobs (field discovery, the snapshot and
+    metadata writes), so they are persisted once for the run.
     """
     recs = _posts_records(log, prefix).persist(StorageLevel.MEMORY_AND_DISK)
     ok = recs.filter(F.col("status") == "ok")
@@ -132,14 +137,9 @@ def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
         F.concat(F.lit("error_log_"), F.date_format("requested_at", snapshots.STAMP_PATTERN)).alias("filename"),
         F.lit(None).cast("bigint").alias("rows"), F.lit(None).cast("int").alias("columns"),
         F.date_format("requested_at", "yyyy-MM-dd HH:mm:ss").alias("timestamp"),
-        F.col("url").alias("source"), F.lit("no records in the response").alias("message"))
-    failed.write.mode("errorifexists").json(f"{folder}/error_logs")
-    table = feeds.records_table(ok, order_cols=("requested_at", "pos"))
-    if not table.columns:
-        recs.unpersist()
-        return spark.createDataFrame([], snapshots.METADATA_SCHEMA + ", fields array<string>")
-    with_name = ok.select("snapshot", *[J.field(F.col("rec"), c, "string").alias(c) for c in table.columns])
-    meta = snapshots.write_snapshots(with_name, fields, folder)
+        F.col("url").alias("source"), "message")
+    snapshots.write_notes(failed, f"{folder}/error_logs")
+    meta = snapshots.write_snapshots(ok.select("snapshot", "requested_at", "pos", "rec"), fields, folder)
     recs.unpersist()
     return meta
 

@@ -3,9 +3,9 @@
 A snapshot is named ``<prefix>_<yyyyMMdd_HHmmss>`` after its run time. A single
 snapshot is a folder of that name holding one headed CSV file, with a JSON
 sidecar ``<name>_metadata``; a run with nothing to write leaves only
-``error_log_<stamp>``. Many snapshots from one job are written by one
-partitioned write (folders ``snapshot=<name>``) plus one metadata table that
-records each snapshot's own fields, so reading one back restores its columns.
+``error_log_<stamp>``. Many snapshots from one job are written by partitioned
+writes (folders ``snapshot=<name>``), with a sidecar for each that also lists its
+fields.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions.json import field
 from tidewater.sources.csv import read_csv, write_csv
 
 #: Columns of a snapshot's metadata sidecar or error log.
@@ -53,22 +54,35 @@ def write_snapshot(records: DataFrame, folder: str, prefix: str, source: str,
     return meta
 
 
+def write_notes(notes: DataFrame, folder: str) -> None:
+    """Write sidecars or error logs as JSON, each in a folder ``name=<filename>``."""
+    (notes.withColumn("name", F.col("filename")).repartition("name")
+     .write.mode("errorifexists").partitionBy("name").json(folder))
+
+
 def write_snapshots(records: DataFrame, fields: DataFrame, folder: str) -> DataFrame:
     """Write many snapshots at once.
 
-    ``records`` holds a ``snapshot`` column (the snapshot name) and the record
-    fields; ``fields`` holds (snapshot, source, timestamp, fields array) per
-    snapshot. Rows are written under ``snapshot=<name>`` folders by one job;
-    the metadata table (status, filename, rows, columns, timestamp, source,
-    fields) is written beside them and returned.
+    ``records`` holds ``snapshot`` (the snapshot name), ``requested_at`` and ``pos``
+    (the record order) and ``rec`` (variant); ``fields`` holds (snapshot, source,
+    timestamp, fields array) per snapshot. Each snapshot has its own fields in its own
+    order. Those with the same fields are written together, under ``snapshot=<name>``
+    folders. Every snapshot's sidecar (status, filename, rows, columns, timestamp,
+    source, fields) is written beside them; all of them are returned.
     """
     counts = records.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
-    meta = (fields.join(counts, "snapshot", "inner")
-            .select(F.lit("success").alias("status"), F.col("snapshot").alias("filename"),
-                    F.col("rows").cast("bigint").alias("rows"), F.size("fields").cast("int").alias("columns"),
-                    "timestamp", "source", "fields"))
-    write_csv(records.repartition("snapshot"), f"{folder}/snapshots", partition_by="snapshot")
-    meta.write.mode("errorifexists").json(f"{folder}/metadata")
+    write_notes(fields.join(counts, "snapshot").select(
+        F.lit("success").alias("status"), F.col("snapshot").alias("filename"), "rows",
+        F.size("fields").alias("columns"), "timestamp", "source", "fields"), f"{folder}/metadata")
+    schema = METADATA_SCHEMA + ", fields array<string>"
+    meta = records.sparkSession.read.schema(schema).json(f"{folder}/metadata").select(
+        "status", "filename", "rows", "columns", "timestamp", "source", "fields")
+    for (header,) in meta.select("fields").distinct().collect():
+        alike = meta.filter(F.col("fields") == F.array(*map(F.lit, header))).select(F.col("filename").alias("snapshot"))
+        rows = (records.join(alike, "snapshot", "left_semi").repartition("snapshot")
+                .sortWithinPartitions("snapshot", "requested_at", "pos")
+                .select("snapshot", *[field(F.col("rec"), name, "string").alias(name) for name in header]))
+        write_csv(rows, f"{folder}/snapshots", mode="append", partition_by="snapshot")
     return meta
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -55,15 +56,17 @@ def ensure_table(spark: SparkSession, name: str, schema: str, location: str | No
 
 
 def latest_version(spark: SparkSession, path: str) -> tuple[int | None, DataFrame | None]:
-    """The highest ``version=N`` snapshot under ``path`` and its rows, or (None, None)."""
+    """The highest ``version=N`` snapshot under ``path`` and its rows (perhaps none),
+    or (None, None) without any snapshot. The version comes from folder names, so
+    earlier snapshots are not read."""
     try:
-        stored = spark.read.parquet(path)
+        files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
         return None, None
-    version = stored.agg(F.max("version")).first()[0]
-    if version is None:
+    versions = [int(found[1]) for name in files if (found := re.match(r".*/version=(\d+)/", name))]
+    if not versions:
         return None, None
-    return int(version), stored.filter(F.col("version") == version).drop("version")
+    return max(versions), spark.read.parquet(f"{path}/version={max(versions)}")
 
 
 def write_version(df: DataFrame, path: str, version: int) -> DataFrame:

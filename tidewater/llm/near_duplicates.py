@@ -166,8 +166,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Verified links (a, b) that connect all near copies among the members (first_id)
-    of each band."""
+    """Links (a, b) that connect all near copies among the members (first_id) of each
+    band: verified ones, or to the smallest id that verified ones reach."""
     members = _with_hubs(members, 0)
     first = _compare_with_hubs(members, texts)
     lost = first.filter(F.col("near") < SIMILARITY)
@@ -183,7 +183,8 @@ def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.count_if("apart").alias("n_apart"), F.min("part").alias("low"), F.max("part").alias("high")
     ).filter("n_apart > 0 and low < high and not (n = 2 and n_apart = 2)")
     left = others.join(crowded, "band", "left_semi").groupBy("first_id", "part").agg(F.bool_or("apart").alias("apart")).checkpoint()
-    return links.union(_compare(_pairs_across(left, texts), texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b"))
+    across = _compare(_pairs_across(left, texts), texts).filter(F.col("similarity") >= SIMILARITY).select("a", "b")
+    return parts.select("first_id", "component").union(across).toDF("a", "b")
 
 
 def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:

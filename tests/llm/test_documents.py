@@ -68,6 +68,31 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((times[0] == times[1]).mean() - similarity(a, b)) < 0.02
 
 
+def test_bitmaps_differ_no_more_than_shingles():
+    import pyarrow as pa
+    texts = [text(1, 300), text(1, 300) + " " + text(2, 40), text(3, 300), "la " * 50, "la " * 57, ""]
+    maps = near_duplicates._bitmaps(near_duplicates.text_bags(pa.array(texts)), len(texts))
+    for i, a in enumerate(texts):
+        for j, b in enumerate(texts):
+            sizes = [max(len(t.split()) - 4, 0) for t in (a, b)]
+            common = round(sum(sizes) * similarity(a, b) / (1 + similarity(a, b)))
+            assert sum(int(x).bit_count() for x in maps[i] ^ maps[j]) <= sum(sizes) - 2 * common
+
+
+def test_near_copies_of_one_mould_equal_brute_force(spark):
+    mould, rng = text(7, 80).split(), random.Random(3)
+    texts = [" ".join("changed" + str(rng.randrange(9)) if rng.random() < 0.04 else w for w in mould) for _ in range(60)]
+    group = list(range(60))
+    for i in range(60):
+        for j in range(i):
+            if similarity(texts[i], texts[j]) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < 60
+    rows = near_duplicates.near_duplicate_groups(documents(spark, texts + texts[:5])).collect()
+    assert {r.doc_id: r.group_id for r in rows} == dict(enumerate(group + group[:5]))
+
+
 @pytest.fixture(scope="module")
 def model():
     path = pieces.model_file()

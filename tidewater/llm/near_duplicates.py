@@ -23,6 +23,8 @@ thousands of comparisons, not millions, and so do thousands of texts of one moul
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +40,8 @@ SIMILARITY = 0.8
 #: 24 bands of 5 slots find a pair at exactly 0.8 with probability 0.9999.
 BANDS, BAND_SLOTS = 24, 5
 SLOTS = BANDS * BAND_SLOTS
+#: Longs in a text's bitmap of shingles.
+BITMAP = [f"bits{i}" for i in range(8)]
 
 
 def signatures(bags: Bags, n_texts: int, slots: int = SLOTS) -> np.ndarray:
@@ -83,15 +87,29 @@ def _prints(found: Bags, n_texts: int, k: int) -> np.ndarray:
     return prints
 
 
+def _bitmaps(found: Bags, n_texts: int) -> np.ndarray:
+    """A bitmap of each text in which every shingle with an odd count flips one bit. Two
+    bitmaps differ in no more bits than the multisets differ in shingles."""
+    bit = mix(found.hashes, 13) % np.uint64(64 * len(BITMAP))
+    odd = (found.counts % 2).astype(np.uint64)
+    maps = np.zeros((n_texts, len(BITMAP)), np.uint64)
+    np.bitwise_xor.at(maps, (found.owners, (bit >> np.uint64(6)).astype(np.int64)), odd << (bit & np.uint64(63)))
+    return maps
+
+
 def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each text and distinct shingle; ``size`` counts all the text's shingles."""
+    """A row for each text and distinct shingle; ``size`` counts all the text's shingles.
+    One of a text's rows has its bitmap."""
     for batch in bounded(batches):
         found, n = text_bags(batch.column("text")), batch.num_rows
         sizes = np.bincount(found.owners, found.counts, n).astype(np.int32)
+        maps, others = _bitmaps(found, n).view(np.int64)[found.owners], np.ones(len(found.owners), bool)
+        others[np.unique(found.owners, return_index=True)[1]] = False
         yield pa.record_batch({
             "first_id": batch.column("doc_id").take(pa.array(found.owners)),
             "print": pa.array(_prints(found, n, 0).view(np.int64)[found.owners]), "size": pa.array(sizes[found.owners]),
-            "shingle": pa.array(found.hashes.view(np.int64)), "copies": pa.array(found.counts.astype(np.int32))})
+            "shingle": pa.array(found.hashes.view(np.int64)), "copies": pa.array(found.counts.astype(np.int32)),
+            **{name: pa.array(maps[:, i], mask=others) for i, name in enumerate(BITMAP)}})
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,22 +212,25 @@ def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
     Each text's shingles are put in one order, rarest first. Near copies share so many
     that their first common shingle stands early in both: what follows it must suffice
     for the similarity. Texts of one mould share its frequent shingles, which stand
-    last, so they only meet where they share rare ones too.
+    last, so they only meet where they share rare ones too. Those that meet must also
+    have bitmaps that differ in no more bits than near copies differ in shingles.
     """
     folder = run_dir(texts.sparkSession, "shingles")
     (texts.join(members.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-     .mapInArrow(_shingle_rows, "first_id long, print long, size int, shingle long, copies int").write.parquet(folder))
+     .mapInArrow(_shingle_rows, "first_id long, print long, size int, shingle long, copies int, " + ", ".join(f"{b} long" for b in BITMAP)).write.parquet(folder))
     found = texts.sparkSession.read.parquet(folder)
     shared = found.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
     following = Window.partitionBy("print").orderBy(F.desc("n"), "shingle")
-    sizes = found.select("first_id", "print", "size").distinct().join(members, "first_id")
+    sizes = found.groupBy("first_id", "print", "size").agg(*[F.max(b).alias(b) for b in BITMAP]).join(members, "first_id")
     early = (found.select("print", "shingle", "copies").join(shared, "shingle")
              .withColumn("rest", F.sum("copies").over(following)).select("print", "shingle", "rest").join(sizes, "print")
              .filter(F.col("rest") >= SIMILARITY * F.col("size")).drop("print").checkpoint())
-    other = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("first_id", "size", "rest", "part", "apart")])
+    other = early.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("first_id", "size", "rest", "part", "apart", *BITMAP)])
     enough = SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("size_b")) - 1e-9
+    differing = reduce(add, [F.bit_count(F.col(b).bitwiseXOR(F.col(f"{b}_b"))) for b in BITMAP])
     return (early.filter("apart").join(other, "shingle")
             .filter((F.col("part") != F.col("part_b")) & (F.least("rest", "rest_b") >= enough)
+                    & (differing <= F.col("size") + F.col("size_b") - 2 * enough)
                     & (~F.col("apart_b") | (F.col("first_id") < F.col("first_id_b"))))
             .select(F.least("first_id", "first_id_b").alias("a"), F.greatest("first_id", "first_id_b").alias("b")).distinct())
 

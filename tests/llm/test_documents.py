@@ -138,6 +138,44 @@ def test_toxic_passages(spark):
     assert toxicity.score_toxicity(documents(spark, texts), empty).filter("score > 0").count() == 0
 
 
+def test_every_toxic_passage_counts_repeated_words_anew(spark):
+    rows = [(text(i, 40) + (f" {' '.join(random.Random(i).sample(['grunk', 'snorf', 'blarg', 'vrokk'], 2))}" if i % 4 == 0 else ""),
+             int(i % 4 == 0)) for i in range(400)]
+    learnt = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    passage = "grunk snorf blarg vrokk"
+    singly = " ".join(f"{w} {text(i, 400)}" for i, w in enumerate(passage.split()))
+    texts = [f"{text(900)} {passage} {text(901)} {passage} {text(902)}", f"{singly} {passage} {text(903)}", f"{text(904)} {passage}"]
+    twice, late, once = toxicity.score_toxicity(documents(spark, texts), learnt).orderBy("doc_id").collect()
+    assert [(p.first_word, p.n_words) for p in twice.passages] == [(60, 4), (124, 4)]
+    assert (1604, 4) in [(p.first_word, p.n_words) for p in late.passages] and late.score >= toxicity.TOXIC
+    assert max(p.score for p in late.passages) == pytest.approx(once.passages[0].score)
+
+
+def test_passages_count_a_word_once_like_the_recursive_definition(monkeypatch):
+    # Binary fractions add up exactly, so equal sums are equal in any order.
+    monkeypatch.setattr(toxicity, "DRIFT", 0.125)
+
+    def total(scores, names):
+        seen = {n: s + toxicity.DRIFT for s, n in zip(scores, names) if s > 0}
+        return sum(seen.values()) + sum(s if s <= 0 else -toxicity.DRIFT for s in scores)
+
+    def recursive(scores, names, at=0):
+        """Of equal sums the one that ends first."""
+        best = max(((total(scores[i:j], names[i:j]), -j, -i) for i in range(len(scores)) for j in range(i + 1, len(scores) + 1)), default=(0,))
+        if best[0] <= 0:
+            return []
+        i, j = -best[2], -best[1]
+        return recursive(scores[:i], names[:i], at) + [(at + i, at + j)] + recursive(scores[j:], names[j:], at + j)
+    rng = random.Random(4)
+    for _ in range(400):
+        own = [rng.randint(-1500, 2000) / 1024 for _ in range(6)]
+        names = [rng.randrange(6) for _ in range(rng.randint(0, 22))]
+        scores = [own[n] for n in names]
+        found = toxicity.toxic_segments(np.array(scores), np.array(names, np.uint64))
+        assert [s[:2] for s in found] == recursive(scores, names)
+        assert all(s == pytest.approx(total(scores[a:b], names[a:b])) for a, b, s in found)
+
+
 def test_segments_equal_the_recursive_definition():
     def recursive(scores, at=0):
         """The best segment, then the same to its left and right."""

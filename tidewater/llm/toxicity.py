@@ -5,6 +5,9 @@ toxic than any text, under a Dirichlet prior at the overall share, so rare words
 evidence. A word without clear evidence of its own takes the score of its longest
 beginning that has some, which catches inflected forms. In a text, one linear pass
 finds all maximal runs of words whose scores add up to more than any extension would.
+Where a run repeats toxic words, it is parted into the passages that score highest when
+a word counts once in each passage, so one word said often is no evidence by itself, but
+the same words make every passage that holds them toxic.
 
 Long clean texts reach higher sums by chance. Extreme-value theory says how likely a
 clean text of n words holds a run scoring s or more: 1 - exp(-n K e^(-L s)), where L
@@ -129,6 +132,68 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(a, b, float(y - x)) for a, b, x, y in found]
 
 
+def _last_places(names: np.ndarray) -> np.ndarray:
+    """For each name the place before it that has the same name, or -1."""
+    order = np.argsort(names, kind="stable")
+    same = np.flatnonzero(names[order[1:]] == names[order[:-1]])
+    last = np.full(len(names), -1)
+    last[order[same + 1]] = order[same]
+    return last
+
+
+def part_repeats(scores: np.ndarray, names: np.ndarray) -> list[tuple[int, int, float]]:
+    """The passage with the highest sum when each word above zero counts once in it, then
+    the same to its left and right, as (first, end, sum) in text order. A repeated word
+    only costs the drift.
+
+    One sweep finds the best start for every end. A start whose sum has fallen below zero
+    can't be the best again, so the sweep looks back no further than toxic words outweigh
+    the drift; right of a passage only the ends within that reach are swept again.
+    """
+    at = np.flatnonzero(scores > 0)
+    last, gains, falls = _last_places(names[at]).tolist(), (scores[at] + DRIFT).tolist(), scores.copy()
+    falls[at] = -DRIFT
+    through = np.cumsum(falls)[at]
+    before, through = (through + DRIFT).tolist(), through.tolist()
+    sums, best = np.zeros(len(at)), np.zeros(len(at))
+    start, reach = [0] * len(at), [-1] * len(at)
+
+    def sweep(low: int, high: int) -> None:
+        oldest = low
+        for k in range(low, high):
+            if reach[k] >= low:
+                return
+            sums[k] = -before[k]
+            sums[max(last[k] + 1, oldest):k + 1] += gains[k]
+            start[k] = oldest + int(sums[oldest:k + 1].argmax())
+            best[k], reach[k] = sums[start[k]] + through[k], oldest
+            while sums[oldest] + through[k] < -1e-9:
+                oldest += 1
+
+    sweep(0, len(at))
+    found, ranges = [], [(0, len(at))]
+    while ranges:
+        low, high = ranges.pop()
+        if low < high:
+            k = low + int(best[low:high].argmax())
+            found.append((int(at[start[k]]), int(at[k]) + 1, float(best[k])))
+            sweep(k + 1, high)
+            ranges += [(low, start[k]), (k + 1, high)]
+    return sorted(found)
+
+
+def toxic_segments(scores: np.ndarray, names: np.ndarray) -> list[tuple[int, int, float]]:
+    """Maximal scoring segments in which a repeated word counts once."""
+    found = []
+    for first, end, total in best_segments(scores):
+        high = names[first:end][scores[first:end] > 0]
+        if len(high) == 1 or len(np.unique(high)) == len(high):
+            found.append((first, end, total))
+        else:
+            found += [(first + a, first + b, s) for a, b, s in part_repeats(scores[first:end], names[first:end])]
+    return found
+
+
 PASSAGES = "array<struct<first_word: int, n_words: int, score: double>>"
 
 
@@ -152,7 +217,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             chance = np.ones(batch.num_rows)
             for i in np.unique(words.owners()[values > 0]):
                 end = words.ends[i]
-                segments = best_segments(values[end - counts[i]:end])
+                segments = toxic_segments(values[end - counts[i]:end], features[0][end - counts[i]:end])
                 chances = -np.expm1(-counts[i] * m.factor * np.exp(-m.decay * np.array([s[2] for s in segments])))
                 chance[i] = chances.min()
                 found[i] = [{"first_word": a, "n_words": b - a, "score": s}
@@ -169,8 +234,7 @@ _PASSAGES_ARROW = pa.list_(pa.struct({"first_word": pa.int32(), "n_words": pa.in
 
 
 def _scores(model: ToxicityModel, words: Words, features: list[np.ndarray]) -> np.ndarray:
-    """Each word's log-odds less the drift; a word that a text repeats adds nothing
-    after its first time."""
+    """Each word's log-odds less the drift."""
     values = np.zeros(len(words.starts))
     open_words = np.arange(len(values))
     for names in features if len(model.features) else ():
@@ -179,10 +243,6 @@ def _scores(model: ToxicityModel, words: Words, features: list[np.ndarray]) -> n
         known = model.features[at] == names
         values[open_words[known]] = model.scores[at[known]]
         open_words = open_words[~known]
-    high = np.flatnonzero(values > 0)
-    again = np.ones(len(high), bool)
-    again[np.unique(mix(features[0][high] ^ mix(words.owners()[high].astype(np.uint64), 22)), return_index=True)[1]] = False
-    values[high[again]] = 0
     return values - DRIFT
 
 

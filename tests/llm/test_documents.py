@@ -210,3 +210,11 @@ def test_language_model_counts_and_probabilities(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(own), sum(seen[w] > 0 for w in own), total)
         assert rows[i].base_score == pytest.approx(base) and rows[i].score < 0
     assert language_model.score_texts(frame.limit(0)).count() == 0
+
+
+def test_language_model_totals_exceed_an_int(spark):
+    names, most = language_model._pack(np.array([3, 9], np.uint64)), 2**31 - 1
+    asked = spark.createDataFrame([(0, b, names, [most, 1], [most, 0]) for b in range(3)], language_model.ASKED)
+    rows = asked.groupBy("part").applyInArrow(language_model._total, language_model.TOTALS).collect()
+    assert [(r.counts, r.tuned) for r in rows] == [([3 * most, 3], [3 * most, 0])] * 3
+    assert sum(r.tokens for r in rows) == 3 * most + 3

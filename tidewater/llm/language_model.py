@@ -66,7 +66,7 @@ def _unpack(data: bytes) -> np.ndarray:
 
 
 ASKED = "part int, block long, names binary, counts array<int>, tuned array<int>"
-TOTALS = "part int, block long, counts array<int>, tuned array<int>, seen long, tokens long, tuned_tokens long"
+TOTALS = "part int, block long, counts array<long>, tuned array<long>, seen long, tokens long, tuned_tokens long"
 
 
 def _ask(parts: int):
@@ -98,7 +98,7 @@ def _total(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
     columns, sums = {}, {}
     for name in ("counts", "tuned"):
         sums[name] = np.bincount(at, asked[name].combine_chunks().flatten().to_numpy(), len(distinct))
-        columns[name] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.minimum(sums[name][at], 2**31 - 1).astype(np.int32)))
+        columns[name] = pa.ListArray.from_arrays(pa.array(ends), pa.array(sums[name][at].astype(np.int64)))
     first = np.arange(len(names)) == 0
     return pa.table({"part": asked["part"], "block": asked["block"], **columns,
                      "seen": pa.array(first * int((sums["counts"] > 0).sum())), "tokens": pa.array(first * int(sums["counts"].sum())),
@@ -116,7 +116,7 @@ class _Estimates(NamedTuple):
 
 def _estimate(block: _Block, totals: pa.Table, tokens: int, deleted: bool) -> _Estimates:
     totals = totals.sort_by("part")
-    values = totals["counts"].combine_chunks().flatten().to_numpy().astype(np.int64)
+    values = totals["counts"].combine_chunks().flatten().to_numpy()
     if deleted:
         values = values - totals["tuned"].combine_chunks().flatten().to_numpy()
     singles, pairs = values[:len(block.names[0])], values[len(block.names[0]):]

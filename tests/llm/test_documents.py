@@ -127,6 +127,15 @@ def test_passages_are_found_and_clean_texts_are_not(spark):
     assert contamination.find_passages(documents(spark, texts), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_documents_shorter_than_an_item_are_compared_whole(spark):
+    item = text(1, 40).split()
+    texts = [" ".join(t) for t in (item[:-1], item[1:], item[:33], item[:32], item[:20], text(2, 39).split(), item[:-1])]
+    found = contamination.find_passages(documents(spark, texts), spark.createDataFrame(
+        [(10, " ".join(item)), (11, text(3, 40))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words) for r in found} == {(0, 10, 0, 39), (1, 10, 0, 39), (2, 10, 0, 33), (6, 10, 0, 39)}
+    assert all(r.similarity == pytest.approx(similarity(texts[r.doc_id], " ".join(item))) for r in found)
+
+
 def test_toxic_passages(spark):
     rows = [(text(i, 40) + (f" grunk{i % 5} snorf {text(i + 500, 3)}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
     learnt = toxicity.learn_toxicity(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, toxic int"))

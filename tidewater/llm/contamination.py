@@ -1,18 +1,20 @@
 """Benchmark passages inside documents.
 
-A document is read through windows of a benchmark item's own length. Every window that
-could match has a SimHash fingerprint, 64 bits in which similar windows differ little.
+A document is read through windows of a benchmark item's own length; one that is shorter
+than the item is a single window. Every window that could match has a SimHash fingerprint, 64 bits in which similar windows differ little.
 Items are indexed by each of the fingerprint's eight bytes with up to two of its bits
 flipped; two fingerprints that differ in at most 23 bits agree that closely in at least
 one byte, so the index misses none of them. Each candidate is then verified by the
 weighted Jaccard similarity of its five-word shingles with the item's, 0.8 or more.
 
-A window can only reach 0.8 if eight ninths of its shingles occur in some item, so
+A window as long as the item can only reach 0.8 if eight ninths of its shingles occur in
+some item (a shorter one needs four ninths of its own and the item's number together), so
 windows with fewer are passed over before they get a fingerprint.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import combinations, islice
@@ -71,8 +73,8 @@ class _Items:
         return hits
 
     def match(self, length: int, windows: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(window, item, similarity) of all matches between rows of shingles and the
-        items of ``length`` words."""
+        """(window, item, similarity) of all matches between rows of shingles, as many as
+        the items' or fewer, and the items of ``length`` words."""
         index = self.by_length[length]
         prints = fingerprint(windows)
         for w, parts in enumerate(prints.view(np.uint8).reshape(-1, 8).tolist()):
@@ -98,18 +100,26 @@ def _search(items: _Items, texts: pa.Array) -> list[tuple[int, int, int, int, fl
         owners, shingles = found.owners[inside], found.hashes[inside]
         starts = found.words[inside] - (words.ends - words.counts())[owners]
         until = np.concatenate([[0], np.cumsum(held[inside])])
+        whole = np.flatnonzero(np.diff(owners, prepend=-1))
+        sizes = np.diff(whole, append=len(owners))
+        by_size = {int(m): whole[sizes == m] for m in np.unique(sizes[sizes < max(items.by_length)])}
         for length in items.by_length:
             n = length - size + 1
-            if min(length, SHINGLE_WORDS) != size or len(inside) < n:
+            if min(length, SHINGLE_WORDS) != size:
                 continue
-            first = np.flatnonzero((until[n:] - until[:-n] >= 2 * SIMILARITY / (1 + SIMILARITY) * n - 1e-9)
-                                   & (owners[n - 1:] == owners[:len(owners) - n + 1]))
-            for at in range(0, len(first), 10_000):
-                some = first[at:at + 10_000]
-                for w, i, similarity in items.match(length, shingles[some[:, None] + np.arange(n)]):
-                    key = int(owners[some[w]]), i
-                    if similarity > best.get(key, (0, 0, 0.0))[2]:
-                        best[key] = int(starts[some[w]]), length, similarity
+            least = SIMILARITY / (1 + SIMILARITY)
+            windows = [(m, f[until[f + m] - until[f] >= least * (m + n) - 1e-9])
+                       for m in range(math.ceil(SIMILARITY * n - 1e-9), n) if (f := by_size.get(m)) is not None]
+            if len(inside) >= n:
+                windows.append((n, np.flatnonzero((until[n:] - until[:-n] >= least * 2 * n - 1e-9)
+                                                  & (owners[n - 1:] == owners[:len(owners) - n + 1]))))
+            for m, first in windows:
+                for at in range(0, len(first), 10_000):
+                    some = first[at:at + 10_000]
+                    for w, i, similarity in items.match(length, shingles[some[:, None] + np.arange(m)]):
+                        key = int(owners[some[w]]), i
+                        if similarity > best.get(key, (0, 0, 0.0))[2]:
+                            best[key] = int(starts[some[w]]), m + size - 1, similarity
     return [(*key, *value) for key, value in best.items()]
 
 
@@ -123,8 +133,8 @@ def find_passages(docs: DataFrame, items: DataFrame, items_at_once: int = ITEMS_
     Returns one row per document row and item it holds: ``doc_id``, ``item_id``,
     ``first_word`` and ``n_words`` of the best window, and its ``similarity``. Words are
     lower-cased and parted by white space and ASCII punctuation. Items or documents
-    without words (NULL, empty) match nothing, and a document shorter than an item
-    doesn't hold it. Items stream to the driver in blocks of ``items_at_once``, each of
+    without words (NULL, empty) match nothing, and a document shorter than an item is
+    compared with it as a whole. Items stream to the driver in blocks of ``items_at_once``, each of
     which is one pass over the documents; no items give no rows.
     """
     spark = docs.sparkSession

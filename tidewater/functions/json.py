@@ -34,6 +34,16 @@ def field(v: Column, name: str, type_name: str = "variant") -> Column:
     return F.try_variant_get(v, _path(name), type_name)
 
 
+#: Variant type names of JSON numbers, besides decimals.
+_NUMBERS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+
+
+def is_number(v: Column) -> Column:
+    """Whether a variant is a JSON number; NULL when it is absent."""
+    kind = F.schema_of_variant(v)
+    return kind.isin(*_NUMBERS) | kind.startswith("DECIMAL")
+
+
 def payload_records(body: Column, keys: Sequence[str] = ENVELOPE_KEYS) -> Column:
     """The records of a JSON payload as ``array<variant>``.
 

@@ -210,14 +210,17 @@ def _rec(o1, o2, address, name, chain=None, price=None):
             None, None, t, None, t, None)
 
 
-@pytest.mark.parametrize("batch_max_keys", [0, feeds.UPSERT_BROADCAST_MAX_KEYS], ids=["shuffled", "broadcast"])
-def test_upsert_matches_sequential_application(spark, sf001, batch_max_keys):
+@pytest.mark.parametrize("broadcast", ["-1", "10m"], ids=["shuffled", "broadcast"])
+def test_upsert_matches_sequential_application(spark, sf001, broadcast):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     records = feeds.token_records(spark.read.parquet(f"{sf001}/feed_responses.parquet"))
     half = records.filter("requested_at < '2024-10-01'")
     rest = records.filter("requested_at >= '2024-10-01'")
     order = ("requested_at", "response_id", "pos")
-    first = feeds.upsert(feeds.empty_tokens(spark), half, order, batch_max_keys=batch_max_keys)
-    merged = feeds.upsert(first, rest, order, batch_max_keys=batch_max_keys).collect()
+    first = feeds.upsert(feeds.empty_tokens(spark), half, order)
+    merged = feeds.upsert(first, rest, order).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     ordered = [r.asDict() for r in records.orderBy("requested_at", "response_id", "pos").collect()]
     want, nulls = py_upsert(ordered)
     got = {r.address: r.asDict() for r in merged if r.address is not None}

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators.ids import assign_ids, max_id
-from tidewater.operators.scan import keyed_fill_forward
+from tidewater.operators.scan import keyed_fill_forward, keyed_running_totals
+from tidewater.session import run_dir
 
 # --------------------------------------------------------------------------
 # Fetch rounds and the retry policy
@@ -196,31 +197,8 @@ def empty_tokens(spark) -> DataFrame:
     return spark.createDataFrame([], TOKENS_SCHEMA)
 
 
-#: Batches with at most this many distinct addresses are broadcast to the table.
-UPSERT_BROADCAST_MAX_KEYS = 100_000
-
-
-def _split_by_address(t: DataFrame, b: DataFrame, batch_max_keys: int) -> tuple[DataFrame, DataFrame]:
-    """Match batch rows ``b`` to table rows ``t`` by address.
-
-    Returns (table rows with their batch row when matched, batch rows of new
-    addresses). The large table is joined once, by a left join; new addresses
-    come from a semi join on the table's address column alone. When the batch
-    holds at most ``batch_max_keys`` addresses (counted first) it is broadcast,
-    so the table is scanned but never shuffled.
-    """
-    on = F.col("t_address") == F.col("b_address")
-    small = b.count() <= batch_max_keys
-    batch = F.broadcast(b) if small else b
-    batch_keys = F.broadcast(b.select("b_address")) if small else b.select("b_address")
-    table_side = t.join(batch, on, "left")
-    matched_keys = t.select("t_address").join(batch_keys, on, "left_semi")
-    new_side = b.join(matched_keys, on, "left_anti")
-    return table_side, new_side
-
-
 def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
-           keep_order: bool = False, batch_max_keys: int = UPSERT_BROADCAST_MAX_KEYS) -> DataFrame:
+           keep_order: bool = False, next_id: int | None = None) -> DataFrame:
     """Merge ordered token records into the tokens table, keyed by address.
 
     Equivalent to applying the records one by one in ``order_cols`` order: a new
@@ -232,10 +210,11 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
 
     The batch is reduced to one row per address with ``max_by``/``min_by`` on
     the order (a partial aggregate, so a popular address never gathers in one
-    task), then matched with the table by address: the table is left-joined
-    once (the batch broadcast when it holds at most ``batch_max_keys``
-    addresses, so the table is never shuffled), and new addresses come from a
-    semi join on the table's address column.
+    task) and written to the shared folder, so the records are read once and Spark
+    knows the batch's size: it goes to every task if it is small, and then the table is
+    not shuffled. The table is left-joined with it once, and new addresses come from a
+    semi join on the table's address column. New ids start at ``next_id``, by default
+    after the table's largest.
 
     With ``keep_order`` the result also carries ``__last_order`` and
     ``__first_order`` (the order of the records that supplied each address's
@@ -250,6 +229,9 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
         F.max_by(F.struct(*UPDATED_COLUMNS, order.alias("__o")), order).alias("last"),
         F.min_by(F.struct(*KEPT_COLUMNS, order.alias("__o")), order).alias("first"),
     )
+    folder = run_dir(records.sparkSession, "upsert")
+    batch.write.parquet(folder)
+    batch = records.sparkSession.read.parquet(folder)
     order_type = batch.schema["last"].dataType["__o"].dataType
     current = table.filter(F.col("address").isNotNull())
     for c in ("__last_order", "__first_order"):
@@ -258,7 +240,9 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
     t = current.select(*[F.col(c).alias(f"t_{c}") for c in (*TOKEN_COLUMNS, "__last_order", "__first_order")])
     b = batch.select(F.col("address").alias("b_address"), F.col("last").alias("b_last"),
                      F.col("first").alias("b_first"))
-    table_side, new_side = _split_by_address(t, b, batch_max_keys)
+    on = F.col("t_address") == F.col("b_address")
+    table_side = t.join(b, on, "left")
+    new_side = b.join(t.select("t_address").join(b.select("b_address"), on, "left_semi"), on, "left_anti")
     in_batch = F.col("b_address").isNotNull()
     in_table = F.col("t_address").isNotNull()
     newer = in_batch & (~in_table | F.col("t___last_order").isNull()
@@ -285,7 +269,7 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
     no_table_row = [F.lit(None).cast(f.dataType).alias(f.name) for f in t.schema.fields]
     new_rows = new_side.select("*", *no_table_row).select(*merged_cols)
     fresh = new_rows.drop("id").unionByName(null_rows)
-    numbered = assign_ids(fresh, max_id(table) + 1)
+    numbered = assign_ids(fresh, max_id(table) + 1 if next_id is None else next_id)
     old_null = table.filter(F.col("address").isNull())
     for c in ("__last_order", "__first_order"):
         if c not in old_null.columns:
@@ -295,6 +279,21 @@ def upsert(table: DataFrame, records: DataFrame, order_cols: Sequence[str],
     return out if keep_order else out.select(*TOKEN_COLUMNS)
 
 
+def token_versions(records: DataFrame, history: DataFrame) -> DataFrame:
+    """The version of its token that each record of :func:`token_records` writes: address,
+    version and the columns that an upsert overwrites.
+
+    Versions count on from those in ``history`` (``address, version``). A popular token's
+    records are cut into hours over many tasks. A record without an address is a token of
+    its own, at version 1.
+    """
+    heads = (history.filter("address is not null").groupBy("address").agg(F.max("version").alias("earlier")))
+    order = ("requested_at", "response_id", "pos")
+    numbered = keyed_running_totals(records.withColumn("one", F.lit(1)), "address", order, "one").join(heads, "address", "left")
+    version = F.when(F.col("address").isNull(), 1).otherwise(F.col("run_count") + F.coalesce("earlier", F.lit(0)))
+    return numbered.select("address", version.cast("bigint").alias("version"), *UPDATED_COLUMNS)
+
+
 # --------------------------------------------------------------------------
 # Posts records
 # --------------------------------------------------------------------------

@@ -3,24 +3,32 @@
 Each landed file holds one response body and is named
 ``tokens_<yyyyMMdd_HHmmss_ffffff>_<response id>``. The file source's checkpoint
 records which files were applied, so a file is applied once across restarts.
-Every micro-batch builds a new snapshot of the table from the latest earlier
-snapshot, written under ``snapshots/batch=<id>``; a replayed batch rewrites the
-same snapshot from the same input. The table keeps each address's record order,
-so batches arriving out of request order still give the in-order result.
+
+The table lies in buckets by address. A batch reads and writes only the buckets that its
+records fall into, and then one ledger entry names the current folder of every bucket.
+These entries are the table's snapshots, one after each batch. The table keeps each
+address's record order, so batches arriving out of request order still give the in-order
+result.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import json as J
 from tidewater.operators import feeds
+from tidewater.operators.ids import max_id
+from tidewater.streaming.ledger import Ledger
 
 #: Pattern of a landed payload's file name: request time, then response id.
 LANDED_NAME = r"tokens_(\d{8}_\d{6}_\d{6})_(\d+)"
 
+#: Buckets of a new table; a table keeps the number that it began with.
+BUCKETS = 64
+
+ORDER = ("requested_at", "response_id", "pos")
+
 
 def _landed(batch: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
@@ -30,27 +38,36 @@ def _landed(batch: DataFrame) -> DataFrame:
         F.col("value").alias("body"))
 
 
-def _previous(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame:
-    try:
-        stored = spark.read.parquet(snapshots)
-    except AnalysisException:
-        return feeds.empty_tokens(spark)
-    prev = stored.filter(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
-    if prev is None:
-        return feeds.empty_tokens(spark)
-    return stored.filter(F.col("batch") == prev).drop("batch")
+def _bucket(order: Column, buckets: int) -> Column:
+    """Records without an address match nothing and are dealt out by their order."""
+    return F.pmod(F.coalesce(F.xxhash64("address") + F.when(F.col("address").isNotNull(), 0), F.xxhash64(order)), F.lit(buckets)).cast("int")
+
 
+def _rows(spark: SparkSession, entry: dict, buckets: list[str]) -> DataFrame:
+    """Rows of some buckets, as they are after the batch of a ledger entry."""
+    paths = [entry["current"][b] for b in buckets if b in entry.get("current", {})]
+    return spark.read.parquet(*paths) if paths else feeds.empty_tokens(spark)
 
-def apply_batch(batch: DataFrame, batch_id: int, snapshots: str) -> None:
-    """Upsert one micro-batch of landed payloads into a new table snapshot."""
-    spark = batch.sparkSession
-    landed = _landed(batch)
-    recs = J.unwrap(landed, keep=("requested_at", "response_id"), keys=("items",))
-    records = feeds.normalize_tokens(recs.filter(F.col("status") == "ok"), fetch_time=F.col("requested_at"),
-                                     keep=("requested_at", "response_id", "pos"))
-    merged = feeds.upsert(_previous(spark, snapshots, batch_id), records,
-                          ("requested_at", "response_id", "pos"), keep_order=True)
-    merged.write.mode("overwrite").parquet(f"{snapshots}/batch={batch_id}")
+
+def apply_batch(batch: DataFrame, batch_id: int, ledger: Ledger, buckets: int = BUCKETS) -> None:
+    """Upsert one micro-batch of landed payloads into the buckets that it touches."""
+    entries = ledger.entries()
+    if any(e["batch"] == batch_id for e in entries):
+        return
+    last = entries[-1] if entries else {"current": {}, "buckets": buckets, "next_id": 1}
+    spark, buckets = batch.sparkSession, last["buckets"]
+    recs = J.unwrap(_landed(batch), keep=("requested_at", "response_id"), keys=("items",))
+    parsed, written = map(ledger.new_path, ("records", "tokens"))
+    (feeds.normalize_tokens(recs.filter(F.col("status") == "ok"), fetch_time=F.col("requested_at"), keep=ORDER)
+     .withColumn("bucket", _bucket(F.struct(*ORDER), buckets)).write.parquet(parsed))
+    records = spark.read.parquet(parsed)
+    touched = [str(r.bucket) for r in records.select("bucket").distinct().collect()]
+    if touched:
+        merged = feeds.upsert(_rows(spark, last, touched), records.drop("bucket"), ORDER, keep_order=True, next_id=last["next_id"])
+        merged.withColumn("bucket", _bucket(F.col("__last_order"), buckets)).repartition("bucket").write.partitionBy("bucket").parquet(written)
+    last["current"] |= {b: f"{written}/bucket={b}" for b in touched}
+    next_id = max(last["next_id"], max_id(spark.read.parquet(written)) + 1) if touched else last["next_id"]
+    ledger.add(len(entries), batch_id, current=last["current"], buckets=buckets, next_id=next_id)
 
 
 def run_token_upserts(spark: SparkSession, landed: str, state: str,
@@ -60,13 +77,15 @@ def run_token_upserts(spark: SparkSession, landed: str, state: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(landed).select("value", "_metadata")
-    snapshots = f"{state}/snapshots"
-    query = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, snapshots))
+    ledger = Ledger(spark, state)
+    query = (stream.writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, ledger))
              .option("checkpointLocation", f"{state}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    try:
-        stored = spark.read.parquet(snapshots)
-    except AnalysisException:
-        return feeds.empty_tokens(spark)
-    last = stored.agg(F.max("batch")).first()[0]
-    return stored.filter(F.col("batch") == last).select(*feeds.TOKEN_COLUMNS)
+    return tokens_after(spark, state)
+
+
+def tokens_after(spark: SparkSession, state: str, batch: int | None = None) -> DataFrame:
+    """The tokens table after a batch, by default the last one."""
+    entries = [e for e in Ledger(spark, state).entries() if batch is None or e["batch"] <= batch]
+    last = entries[-1] if entries else {}
+    return _rows(spark, last, list(last.get("current", {}))).select(*feeds.TOKEN_COLUMNS)

@@ -67,6 +67,17 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
     )
 
 
+def sort_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``orders`` once per ``order_id``, with ``accepted``: whether the order has an id and
+    its customer, if it names one, is in ``customers``. Rows that share an id are copies;
+    orders without an id are all kept apart. A customer with very many orders is split
+    over tasks in the join."""
+    once = orders.filter("order_id is not null").dropDuplicates(["order_id"]).union(orders.filter("order_id is null"))
+    known = customers.select(F.col("customer_id").alias("known")).filter("known is not null").distinct()
+    accepted = F.col("order_id").isNotNull() & (F.col("customer_id").isNull() | F.col("known").isNotNull())
+    return once.join(known, F.col("customer_id") == F.col("known"), "left").select(*orders.columns, accepted.alias("accepted"))
+
+
 def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
     """Keep ``df`` under ``name`` for later models to read with ``spark.table``.
 

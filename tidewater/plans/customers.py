@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.session import job, table_location
+from tidewater.session import job, run_dir, table_location
 
 from tidewater.operators import customers as model
 from tidewater.operators.quality import ColumnTest, assert_passed, check_suite as run_suite
-from tidewater.sources.tables import read_table
+from tidewater.sources.tables import point_table, read_table
 
 #: Name under which the customer model is kept for later models and tests.
 MODEL_TABLE = "transformed_orders"
@@ -42,6 +42,22 @@ def customer_order_summary(spark: SparkSession, root: str, table_name: str = MOD
     return model.materialize(built, table_name, "table", path or table_location(spark, table_name))
 
 
+@job
+def clean_orders(spark: SparkSession, root: str, orders: DataFrame | None = None, clean_table: str = "clean_orders",
+                 reject_table: str = "rejected_orders") -> DataFrame:
+    """Make the order source pass its declared tests: surplus copies are dropped, and
+    orders of unknown customers go to table ``reject_table``. The others are kept as table
+    ``clean_table``, on which the tests are run; it is returned. Both tables replace those
+    of the last run. ``orders`` are the source's rows unless given."""
+    orders, customers = read_table(spark, root, "shop_orders") if orders is None else orders, read_table(spark, root, "customers")
+    folder = run_dir(spark, "clean-orders")
+    model.sort_orders(orders, customers).write.partitionBy("accepted").parquet(folder)
+    clean, _ = (point_table(orders, name, f"{folder}/accepted={value}") for name, value in ((clean_table, "true"), (reject_table, "false")))
+    tests = [t for t in MODEL_TESTS if t.table == "shop_orders"]
+    assert_passed(run_suite(tests, {"shop_orders": clean, "customers": customers}))
+    return clean
+
+
 @job
 def check_suite(spark: SparkSession, root: str, fail_on_error: bool = False,
                 path: str | None = None) -> DataFrame:

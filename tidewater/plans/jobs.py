@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import json as J
 from tidewater.functions.time import collected_utc
 from tidewater.operators import feeds, hr, quality, sales
-from tidewater.session import job, run_dir, table_location
+from tidewater.session import exact_names, free_name, job, run_dir, table_location
 from tidewater.sources import csv, jdbc, snapshots
 from tidewater.sources.tables import latest_version, read_table, write_version
 
@@ -95,6 +95,7 @@ def _posts_records(log: DataFrame, prefix: str = "api_data") -> DataFrame:
 
 
 @job
+@exact_names
 def csv_snapshot(spark: SparkSession, root: str, response_id: int | None = None,
                  prefix: str = "api_data", folder: str | None = None) -> DataFrame:
     """Snapshot the records of one posts response (default: the earliest 200
@@ -145,6 +146,7 @@ def _write_posts_snapshots(spark: SparkSession, log: DataFrame, folder: str,
 
 
 @job
+@exact_names
 def latest_snapshot_scan(spark: SparkSession, root: str, folder: str | None = None,
                          prefix: str = "api_data") -> DataFrame:
     """Snapshot every good posts round, then read the newest snapshot back as
@@ -168,11 +170,12 @@ def scan_latest(spark: SparkSession, folder: str, prefix: str = "api_data",
     except AnalysisException:
         partitioned = False
     fields = list(meta["fields"]) if meta is not None else None
-    path = snapshots.snapshot_path(folder, name, partitioned and meta is not None)
+    path = snapshots.snapshot_path(folder, name, fields if partitioned else None)
     return "found", snapshots.read_snapshot(spark, path, fields, infer=infer), name
 
 
 @job
+@exact_names
 def job_api_to_csv(spark: SparkSession, root: str, folder: str | None = None,
                    required: Sequence[str] = ("id", "title", "body"),
                    fail_on_invalid: bool = False) -> DataFrame:
@@ -217,6 +220,7 @@ def round_status(status, body):
 
 
 @job
+@exact_names
 def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
                       tokens_path: str | None = None) -> DataFrame:
     """Ingest the token feed: replay rounds with retries, back up each good
@@ -233,8 +237,9 @@ def job_feed_to_table(spark: SparkSession, root: str, folder: str | None = None,
     recs = recs.filter(F.col("status") == "ok").persist(StorageLevel.MEMORY_AND_DISK)
     raw_fields = feeds.records_table(recs, order_cols=("requested_at", "pos")).columns
     if raw_fields:
-        backup = recs.select("backup", *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
-        csv.write_csv(backup.repartition("backup"), f"{folder}/backups", partition_by="backup")
+        name = free_name("backup", raw_fields)
+        backup = recs.repartition("backup").select(F.col("backup").alias(name), *[J.field(F.col("rec"), c, "string").alias(c) for c in raw_fields])
+        csv.write_csv(backup, f"{folder}/backups", partition_by=name)
     tokens_path = tokens_path or f"{folder}/tokens"
     version, current = ensure_tokens_table(spark, tokens_path)
     records = feeds.normalize_tokens(recs, fetch_time=F.col("requested_at"),

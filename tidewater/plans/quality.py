@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import feeds, profiling, quality
-from tidewater.session import job, run_dir
+from tidewater.session import exact_names, job, run_dir
 from tidewater.sources.tables import RAW_TABLES, read_table
 from tidewater.functions import json as J
 
@@ -58,22 +58,26 @@ def posts_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 @job
+@exact_names
 def check_required_columns(spark: SparkSession, root: str,
                            required: Sequence[str] = ("id", "title", "body")) -> DataFrame:
     return quality.check_required_columns(posts_table(spark, root), required)
 
 
 @job
+@exact_names
 def check_unique_ids(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique_ids(posts_table(spark, root))
 
 
 @job
+@exact_names
 def check_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_duplicate_rows(posts_table(spark, root))
 
 
 @job
+@exact_names
 def check_types(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_types(posts_table(spark, root))
 
@@ -85,6 +89,7 @@ REPORT_SCHEMA = ("row_count bigint, column_count int, has_required_columns boole
 
 
 @job
+@exact_names
 def validation_report(spark: SparkSession, root: str, required: Sequence[str] = ("id", "title", "body"),
                       report_path: str | None = None, fail_on_invalid: bool = False) -> DataFrame:
     """Validate the posts records table; the one-row report is written as JSON

@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -64,6 +64,30 @@ def job(fn: _F) -> _F:
     return run
 
 
+def exact_names(fn: _F) -> _F:
+    """Mark a job whose columns are named by its data: names that differ only in case are
+    different columns while it runs."""
+
+    @functools.wraps(fn)
+    def run(spark: SparkSession, *args, **kwargs):
+        before = spark.conf.get("spark.sql.caseSensitive")
+        spark.conf.set("spark.sql.caseSensitive", "true")
+        try:
+            return fn(spark, *args, **kwargs)
+        finally:
+            spark.conf.set("spark.sql.caseSensitive", before)
+
+    return run
+
+
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores before it until no other column is called that."""
+    taken = {t.lower() for t in taken}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 

@@ -17,8 +17,10 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidewater.functions.json import field
+from tidewater.session import free_name
 from tidewater.sources.csv import read_csv, write_csv
 
 #: Columns of a snapshot's metadata sidecar or error log.
@@ -67,7 +69,7 @@ def write_snapshots(records: DataFrame, fields: DataFrame, folder: str) -> DataF
     (the record order) and ``rec`` (variant); ``fields`` holds (snapshot, source,
     timestamp, fields array) per snapshot. Each snapshot has its own fields in its own
     order. Those with the same fields are written together, under ``snapshot=<name>``
-    folders. Every snapshot's sidecar (status, filename, rows, columns, timestamp,
+    folders (``_snapshot=`` where a field is called that). Every snapshot's sidecar (status, filename, rows, columns, timestamp,
     source, fields) is written beside them; all of them are returned.
     """
     counts = records.groupBy("snapshot").agg(F.count(F.lit(1)).alias("rows"))
@@ -81,8 +83,8 @@ def write_snapshots(records: DataFrame, fields: DataFrame, folder: str) -> DataF
         alike = meta.filter(F.col("fields") == F.array(*map(F.lit, header))).select(F.col("filename").alias("snapshot"))
         rows = (records.join(alike, "snapshot", "left_semi").repartition("snapshot")
                 .sortWithinPartitions("snapshot", "requested_at", "pos")
-                .select("snapshot", *[field(F.col("rec"), name, "string").alias(name) for name in header]))
-        write_csv(rows, f"{folder}/snapshots", mode="append", partition_by="snapshot")
+                .select(F.col("snapshot").alias(free_name("snapshot", header)), *[field(F.col("rec"), name, "string").alias(name) for name in header]))
+        write_csv(rows, f"{folder}/snapshots", mode="append", partition_by=free_name("snapshot", header))
     return meta
 
 
@@ -96,7 +98,7 @@ def latest_snapshot_name(spark: SparkSession, folder: str, prefix: str = "api_da
     Files are listed by Spark (``binaryFile`` without reading contents); only
     the largest name reaches the driver.
     """
-    pattern = "(?:^|/)(?:snapshot=)?(" + re.escape(prefix) + r"_\d{8}_\d{6})/[^/]+$"
+    pattern = "(?:^|/)(?:_*snapshot=)?(" + re.escape(prefix) + r"_\d{8}_\d{6})/[^/]+$"
     try:
         listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
                    .option("pathGlobFilter", "*.csv").load(folder).select("path"))
@@ -107,12 +109,15 @@ def latest_snapshot_name(spark: SparkSession, folder: str, prefix: str = "api_da
     return row["name"] if row and row["name"] else None
 
 
-def snapshot_path(folder: str, name: str, partitioned: bool) -> str:
-    return f"{folder}/snapshots/snapshot={name}" if partitioned else f"{folder}/{name}"
+def snapshot_path(folder: str, name: str, fields: Sequence[str] | None) -> str:
+    """Where a snapshot lies; ``fields`` are those of one written with others."""
+    return f"{folder}/{name}" if fields is None else f"{folder}/snapshots/{free_name('snapshot', fields)}={name}"
 
 
 def read_snapshot(spark: SparkSession, path: str, fields: Sequence[str] | None = None,
                   infer: bool = False) -> DataFrame:
-    """A snapshot read back with its header (all text unless ``infer``)."""
-    df = read_csv(spark, path, infer=infer)
-    return df.select(*[F.col(f"`{f}`") for f in fields]) if fields else df
+    """A snapshot read back with its header (all text unless ``infer``), or with the names
+    ``fields``. The scan itself numbers its columns, as their names may differ only in case."""
+    header = read_csv(spark, path, infer=infer).schema.fields
+    numbered = T.StructType([T.StructField(f"c{i}", f.dataType) for i, f in enumerate(header)])
+    return read_csv(spark, path, schema=numbered).toDF(*(fields or [f.name for f in header]))

@@ -40,6 +40,20 @@ def register_views(spark: SparkSession, root: str, names: Sequence[str] = RAW_TA
         read_table(spark, root, name).createOrReplaceTempView(name)
 
 
+def point_table(df: DataFrame, name: str, location: str) -> DataFrame:
+    """Make catalog table ``name`` read the Parquet files at ``location``, which hold the
+    rows of ``df``; returns the table. A table of that name changes over at once and its
+    earlier files stay where they are."""
+    spark = df.sparkSession
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
 class TableState(NamedTuple):
     existed: bool
     rows: int

@@ -117,7 +117,7 @@ class AverageStream:
         if entries and entries[-1]["open"]:
             last = entries[-1]
             facts = self._release(last, self._held(last))
-            after = 1 + max(p["time"] for p in last["progress"].values())
+            after = 1 + max((p["time"] for p in last["progress"].values()), default=0)
             self.ledger.add(len(entries), last["batch"], open=[], horizon=after, progress=last["progress"], **facts)
 
     def averages(self) -> DataFrame:

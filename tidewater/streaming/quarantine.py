@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.json import field, is_number
+from tidewater.streaming.topics import MESSAGE_SCHEMA
 
 #: Faults in the order in which they are looked for.
 FAULTS = ("empty", "encoding", "json", "field", "time")
@@ -93,12 +94,16 @@ def sort_messages(messages: DataFrame, folder: str, needs: Mapping[str, Needs] =
     query.awaitTermination()
 
 
+def _sorted(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(f"{MESSAGE_SCHEMA}, reason string, usable boolean").parquet(f"{folder}/sorted")
+
+
 def usable_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The usable messages that :func:`sort_messages` has written, with broker columns."""
-    return spark.read.parquet(f"{folder}/sorted").filter("usable = 'true'").drop("usable", "reason")
+    return _sorted(spark, folder).filter("usable").drop("usable", "reason")
 
 
 def quarantined_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The bad messages, with broker columns and ``reason``. Mended, they can be sent to
     their topic again as new messages."""
-    return spark.read.parquet(f"{folder}/sorted").filter("usable = 'false'").drop("usable")
+    return _sorted(spark, folder).filter("not usable").drop("usable")

@@ -147,8 +147,6 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Similarity of each (a, b). The side met many times joins last, when rows are
     wide enough for adaptive execution to split a busy document."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = texts.join(wanted, "doc_id", "left_semi")
     wide = (pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a"))
     return wide.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long, similarity double")
@@ -172,7 +170,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     same = sketches.filter("filled").groupBy("print", "print2").agg(F.min_by(
         F.struct("doc_id", "bands"), "doc_id").alias("first"))
     classes = same.select("print", "print2", F.col("first.doc_id").alias("first_id"), "first.bands")
-    links = _links(classes.select("first_id", F.explode("bands").alias("band")), docs)
+    members = _with_hubs(classes.select("first_id", F.explode("bands").alias("band")), 0).checkpoint()
+    # Most texts share no band with another. Only the others move again in the comparisons.
+    folder = run_dir(docs.sparkSession, "near-copies")
+    docs.join(members.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi").write.parquet(folder)
+    links = _links(members, docs.sparkSession.read.parquet(folder))
     to_first = sketches.filter("filled").select("doc_id", "print", "print2").join(
         classes.select("print", "print2", "first_id"), ["print", "print2"]).select("doc_id", "first_id")
     groups = connected_components(links)
@@ -185,8 +187,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 def _links(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all near copies among the members (first_id) of each
-    band: verified ones, or to the smallest id that verified ones reach."""
-    members = _with_hubs(members, 0)
+    band with its hub: verified ones, or to the smallest id that verified ones reach."""
     first = _compare_with_hubs(members, texts)
     lost = first.filter(F.col("near") < SIMILARITY)
     second = _compare_with_hubs(_with_hubs(lost.select("band", "first_id"), 1), texts)

@@ -47,7 +47,7 @@ def mix(x: np.ndarray | np.uint64, salt: int = 0) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
-def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+def bounded(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``size`` bytes of text at most (one row
     at least), so that the arrays made from them stay small."""
     for batch in batches:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+
 #: Headers that a 304 response may bring up to date.
 UPDATED_HEADERS = ("cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary")
 _BREAK = "\r\n\r\n"
@@ -77,11 +79,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     first two have a payload and merged headers: the response's own, updated by
     those of the revisit that a 304 may update. A response at the revisit's very time
     isn't earlier; of several at one time the highest id counts. Records with a NULL id
-    are left out; a NULL URL or time resolves to "missing". Record ids must be unique.
+    are left out; a NULL URL or time resolves to "missing". Rows that repeat a record id
+    are copies, of which one counts. The records needed are written to the shared folder
+    first, so that they are parsed once.
     """
-    records = records.filter("record_id is not null").withColumn("page", canonical_url(F.col("url")))
     full = (F.col("kind") == "response") & (F.col("status") == 200)
     revisit = (F.col("kind") == "revisit") & (F.col("status") == 304)
+    folder = run_dir(records.sparkSession, "archive")
+    (records.filter(F.col("record_id").isNotNull() & (full | revisit)).withColumn("page", canonical_url(F.col("url")))
+     .write.parquet(folder))
+    records = records.sparkSession.read.parquet(folder)
     times = records.filter((full | revisit) & F.col("page").isNotNull() & F.col("fetched_at").isNotNull()).select(
         "page", "fetched_at", F.date_trunc("hour", "fetched_at").alias("hour"), "record_id", full.alias("full"))
     last = F.max(F.when(F.col("full"), F.struct("fetched_at", "record_id")))
@@ -91,9 +98,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     # A time as a range bound in microseconds leaves out responses at the same instant.
     inside = Window.partitionBy("page", "hour").orderBy(F.unix_micros("fetched_at")).rangeBetween(Window.unboundedPreceding, -1)
     sources = (times.withColumn("within", last.over(inside)).filter("not full").join(carried, ["page", "hour"])
-               .select("record_id", F.coalesce("within", "carried")["record_id"].alias("source_id")))
-    stored = records.filter(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), F.col("payload").alias("body"))
-    found = (records.filter(revisit).select("record_id", "url", "fetched_at", "headers").join(sources, "record_id", "left")
+               .select("record_id", F.coalesce("within", "carried")["record_id"].alias("source_id")).dropDuplicates(["record_id"]))
+    stored = records.filter(full).select(F.col("record_id").alias("source_id"), F.col("headers").alias("stored"), F.col("payload").alias("body")).dropDuplicates(["source_id"])
+    found = (records.filter(revisit).select("record_id", "url", "fetched_at", "headers").dropDuplicates(["record_id"]).join(sources, "record_id", "left")
              .join(stored, "source_id", "left"))
     tag = lambda h: F.regexp_replace(F.col(h)["etag"], "^W/", "")
     dated = lambda h: F.col(h)["last-modified"]

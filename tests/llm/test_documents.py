@@ -136,21 +136,28 @@ def test_documents_shorter_than_an_item_are_compared_whole(spark):
     assert all(r.similarity == pytest.approx(similarity(texts[r.doc_id], " ".join(item))) for r in found)
 
 
+def toxicity_model(spark, rows):
+    frame = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, toxic int")
+    return toxicity.learn_toxicity(frame.drop("toxic"), frame.drop("text"))
+
+
 def test_toxic_passages(spark):
     rows = [(text(i, 40) + (f" grunk{i % 5} snorf {text(i + 500, 3)}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
-    learnt = toxicity.learn_toxicity(spark.createDataFrame(rows + [(None, 1), ("x", None)], "text string, toxic int"))
+    learnt = toxicity_model(spark, rows + [(None, 1), ("x", None)])
     texts = [text(900), text(901) + " Snorf, grunk77 " + text(902), None, "", text(903, 5000)]
     scored = toxicity.score_toxicity(documents(spark, texts), learnt).orderBy("doc_id").collect()
     assert [r.score >= toxicity.TOXIC for r in scored] == [False, True, False, False, False]
     assert scored[1].passages[0].first_word == 60 and scored[1].passages[0].n_words == 2
-    empty = toxicity.learn_toxicity(spark.createDataFrame([], "text string, toxic int"))
+    empty = toxicity_model(spark, [])
     assert toxicity.score_toxicity(documents(spark, texts), empty).filter("score > 0").count() == 0
 
 
 def test_every_toxic_passage_counts_repeated_words_anew(spark):
     rows = [(text(i, 40) + (f" {' '.join(random.Random(i).sample(['grunk', 'snorf', 'blarg', 'vrokk'], 2))}" if i % 4 == 0 else ""),
              int(i % 4 == 0)) for i in range(400)]
-    learnt = toxicity.learn_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
+    learnt = toxicity_model(spark, rows)
+    again = toxicity_model(spark, rows + [r for r in rows if r[1]] * 3)
+    assert again.share == learnt.share == 0.25 and (again.scores == learnt.scores).all()
     passage = "grunk snorf blarg vrokk"
     singly = " ".join(f"{w} {text(i, 400)}" for i, w in enumerate(passage.split()))
     texts = [f"{text(900)} {passage} {text(901)} {passage} {text(902)}", f"{singly} {passage} {text(903)}", f"{text(904)} {passage}"]

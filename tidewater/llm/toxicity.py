@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.text import SPACES_AND_PUNCTUATION, Words, bounded, hash_words, mix, split_words
-from tidewater.session import job
+from tidewater.session import job, run_dir
 from tidewater.sources.tables import read_table
 
 #: Size of the model: the features with the clearest evidence are kept.
@@ -60,6 +60,10 @@ def _features(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
     return words, [hash_words(words), *(mix(hash_words(words, n), n) for n in STEMS)]
 
 
+#: Rows that hold the numbers of texts and words instead of a feature's.
+_TEXTS, _WORDS = 0, 1
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded(batches):
         words, features = _features(batch.column("text"))
@@ -72,23 +76,37 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             hits = np.bincount(at, toxic[owners[once]], len(names))
             found.append((names, hits, np.bincount(at, minlength=len(names)) - hits))
         names, hits, rest = (np.concatenate(x) for x in zip(*found))
-        yield pa.record_batch({"feature": pa.array(names.view(np.int64)), "toxic": pa.array(hits.astype(np.int64)),
-                               "clean": pa.array(rest.astype(np.int64))})
-
-
-def learn_toxicity(labelled: DataFrame, features: int = FEATURES) -> ToxicityModel:
-    """Fit on all of ``labelled`` (``text string, toxic int``); rows with a NULL text or
-    label are left out, and copies of a text count once. Counts are aggregated over the cluster, and only the
-    ``features`` clearest features come to the driver. Without both toxic and clean
-    rows no word has a score."""
-    labelled = labelled.select("text", F.col("toxic").cast("int")).filter(
-        "text is not null and toxic in (0, 1)").dropDuplicates(["text"])
-    totals = labelled.agg(F.count("*"), F.sum("toxic"), F.sum(F.size(F.split("text", " ")) * (1 - F.col("toxic")))).first()
-    share = (totals[1] or 0) / max(totals[0], 1)
+        labels = batch.column("toxic").to_numpy(zero_copy_only=False) == 1
+        texts, said = (labels.sum(), (~labels).sum()), words.counts()
+        yield pa.record_batch({"feature": pa.array([_TEXTS, _WORDS, *names.view(np.int64)]),
+                               "toxic": pa.array([texts[0], said[labels].sum(), *hits.astype(np.int64)]),
+                               "clean": pa.array([texts[1], said[~labels].sum(), *rest.astype(np.int64)])})
+
+
+def _distinct_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each labelled text once, with its label. Copies are found by two hashes, so texts
+    move only once, to their labels."""
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    prints = docs.filter("text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    first = prints.join(known, "doc_id").groupBy("a", "b").agg(F.min(F.struct("doc_id", "toxic")).alias("x"))
+    return docs.filter("text is not null").select("doc_id", "text").join(first.select("x.*"), "doc_id").select("text", "toxic")
+
+
+def learn_toxicity(docs: DataFrame, labels: DataFrame, features: int = FEATURES) -> ToxicityModel:
+    """Fit on all ``docs`` (``doc_id, text string``) that ``labels`` (``doc_id, toxic
+    int``) marks 0 or 1; NULL texts are left out, and copies of a text count once. Counts
+    are aggregated over the cluster, and only the ``features`` clearest features come to
+    the driver. Without both toxic and clean rows no word has a score."""
+    folder = run_dir(docs.sparkSession, "toxicity")
+    _distinct_texts(docs, labels).mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature").agg(
+        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).write.parquet(folder)
+    counts = docs.sparkSession.read.parquet(folder)
+    totals = {r.feature: r for r in counts.filter(F.col("feature").isin(_TEXTS, _WORDS)).collect()}
+    texts = totals[_TEXTS] if totals else None
+    share = texts.toxic / (texts.toxic + texts.clean) if texts else 0
     if share in (0, 1):
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, share)
-    counts = labelled.mapInArrow(_count_features, "feature long, toxic long, clean long").groupBy("feature").agg(
-        F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = counts.filter(~F.col("feature").isin(_TEXTS, _WORDS))
     seen = F.col("toxic") + F.col("clean")
     surplus = (F.col("toxic") - seen * share) / F.sqrt((seen + 5 * PRIOR_TEXTS) * share * (1 - share))
     kept = (counts.withColumn("z", F.abs(surplus)).filter(F.col("z") >= CLEAR)
@@ -96,7 +114,7 @@ def learn_toxicity(labelled: DataFrame, features: int = FEATURES) -> ToxicityMod
     names = kept["feature"].to_numpy(np.int64).view(np.uint64)
     toxic, clean = kept["toxic"].to_numpy(float) + PRIOR_TEXTS * share, kept["clean"].to_numpy(float) + PRIOR_TEXTS * (1 - share)
     scores, order = np.log(toxic / clean) - np.log(share / (1 - share)), np.argsort(names)
-    decay, factor = _chance_runs(scores - DRIFT, clean / max(totals[2], 1))
+    decay, factor = _chance_runs(scores - DRIFT, clean / max(totals[_WORDS].clean, 1))
     return ToxicityModel(names[order], scores[order], decay, factor, share)
 
 
@@ -251,17 +269,16 @@ def held_out_third(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 3 == 1
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Text and label of the labelled documents that are open to learning."""
+def learn_from_table(spark: SparkSession, folder: str) -> ToxicityModel:
+    """The model of the labelled documents that are open to learning."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    labels = read_table(spark, folder, "labels", ["doc_id", "toxic"])
-    return docs.filter(~held_out_third(F.col("doc_id"))).join(labels.dropna(), "doc_id").select("text", "toxic")
+    return learn_toxicity(docs.filter(~held_out_third(F.col("doc_id"))), read_table(spark, folder, "labels", ["doc_id", "toxic"]))
 
 
 @job
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document under a model learnt from two thirds of the labels."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    scored = score_toxicity(docs, learn_toxicity(labelled_documents(spark, folder)))
+    scored = score_toxicity(docs, learn_from_table(spark, folder))
     return scored.select("doc_id", F.coalesce(held_out_third(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"), "passages")

@@ -19,7 +19,8 @@ _F = TypeVar("_F", bound=Callable)
 
 #: Settings every tidewater job relies on: UTC wall clock, adaptive execution
 #: (runtime partition coalescing, skew-join splitting, broadcast conversion from
-#: measured sizes), Arrow for the few pandas-backed steps, and the last value of a key
+#: measured sizes), Arrow for the few pandas-backed steps, in batches that stay small
+#: also with long texts, and the last value of a key
 #: that a JSON object repeats.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,6 +28,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }

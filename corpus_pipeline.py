@@ -26,7 +26,7 @@ def _keep(docs: DataFrame, score: Callable[[DataFrame], DataFrame], condition: C
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents below the toxicity limit."""
-    model = toxicity.learn_toxicity(toxicity.labelled_documents(spark, folder))
+    model = toxicity.learn_from_table(spark, folder)
     return _keep(docs, lambda d: toxicity.score_toxicity(d, model), F.col("score") < toxicity.TOXIC)
 
 
@@ -36,16 +36,25 @@ def drop_poor(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return _keep(docs, lambda d: quality.score_quality(d, model), F.col("poor") < quality.POOR)
 
 
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose keys ``find`` returns as ``doc_id``. A row's key is
+    a hash of its id and text, so rows that share an id or have none are told apart."""
+    key = F.xxhash64("doc_id", "text")
+    found = find(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("a row's key")).distinct()
+    return docs.withColumn("a row's key", key).join(found, "a row's key", "left_anti")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = near_duplicates.near_duplicate_groups(docs).filter("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies. A row that is there twice stays once,
+    whether or not it has words; rows with a NULL id are compared like others."""
+    left = _without(docs, lambda d: near_duplicates.near_duplicate_groups(d).filter("not kept"))
+    return left.dropDuplicates(["a row's key"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = contamination.find_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item. NULL texts hold none."""
+    items = read_table(spark, folder, "benchmark")
+    return _without(docs, lambda d: contamination.find_passages(d, items)).select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

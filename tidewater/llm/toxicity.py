@@ -134,20 +134,21 @@ def best_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     positive scores joins earlier segments while that makes a higher sum."""
     positive = scores > 0
     edges = np.flatnonzero(np.diff(np.concatenate([[False], positive, [False]]).astype(np.int8)))
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    found: list[tuple[int, int, float, float]] = []  # first, end, sum before it, sum through it
+    sums = np.concatenate([[0.0], np.cumsum(scores)]).tolist()
+    # First word, end, sum before it, sum through it, and the last segment that begins lower.
+    found: list[tuple[int, int, float, float, int]] = []
     for first, end in edges.reshape(-1, 2).tolist():
-        before, through = sums[first], sums[end]
+        before, through, k = sums[first], sums[end], len(found) - 1
         while True:
-            k = len(found) - 1
             while k >= 0 and found[k][2] >= before:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= through:
                 break
-            first, before = found[k][0], found[k][2]
+            first, _, before, _, lower = found[k]
             del found[k:]
-        found.append((first, end, before, through))
-    return [(a, b, float(y - x)) for a, b, x, y in found]
+            k = lower
+        found.append((first, end, before, through, k))
+    return [(a, b, float(y - x)) for a, b, x, y, _ in found]
 
 
 def _last_places(names: np.ndarray) -> np.ndarray:
@@ -200,16 +201,22 @@ def part_repeats(scores: np.ndarray, names: np.ndarray) -> list[tuple[int, int,
     return sorted(found)
 
 
-def toxic_segments(scores: np.ndarray, names: np.ndarray) -> list[tuple[int, int, float]]:
-    """Maximal scoring segments in which a repeated word counts once."""
-    found = []
-    for first, end, total in best_segments(scores):
+def toxic_segments(scores: np.ndarray, names: np.ndarray, least: float = 0.0) -> list[tuple[int, int, float]]:
+    """Maximal scoring segments in which a repeated word counts once: the best one and all
+    whose sums reach ``least``. Counting repeats once only lowers a sum, so segments that
+    are too low already are not parted."""
+    found, best = [], 0.0
+    for first, end, total in sorted(best_segments(scores), key=lambda s: -s[2]):
+        if total < least and total <= best:
+            break
         high = names[first:end][scores[first:end] > 0]
         if len(high) == 1 or len(np.unique(high)) == len(high):
-            found.append((first, end, total))
+            parts = [(first, end, total)]
         else:
-            found += [(first + a, first + b, s) for a, b, s in part_repeats(scores[first:end], names[first:end])]
-    return found
+            parts = [(first + a, first + b, s) for a, b, s in part_repeats(scores[first:end], names[first:end])]
+        found += parts
+        best = max(best, *(s for _, _, s in parts))
+    return sorted(found)
 
 
 PASSAGES = "array<struct<first_word: int, n_words: int, score: double>>"
@@ -235,7 +242,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             chance = np.ones(batch.num_rows)
             for i in np.unique(words.owners()[values > 0]):
                 end = words.ends[i]
-                segments = toxic_segments(values[end - counts[i]:end], features[0][end - counts[i]:end])
+                least = np.log(counts[i] * m.factor / -np.log1p(-SIGNIFICANT)) / m.decay - 1e-6
+                segments = toxic_segments(values[end - counts[i]:end], features[0][end - counts[i]:end], least)
                 chances = -np.expm1(-counts[i] * m.factor * np.exp(-m.decay * np.array([s[2] for s in segments])))
                 chance[i] = chances.min()
                 found[i] = [{"first_word": a, "n_words": b - a, "score": s}

@@ -180,3 +180,14 @@ def test_cutoffs_ignore_the_driver_time_zone(spark, sf001):
             os.environ["TZ"] = old
         time.tzset()
     assert got == [(w[0], w[5], w[6]) for w in want]
+
+
+def test_staff_list_names_and_order(spark, sf001):
+    import pandas as pd
+
+    people, places = (pd.read_parquet(f"{sf001}/{t}.parquet") for t in ("employees", "departments"))
+    both = people.merge(places[["id", "name"]], left_on="department_id", right_on="id")
+    want = both.sort_values(["name", "last_name", "id_x"])[["first_name", "last_name", "name"]]
+    found = plans.staff_list(spark, sf001)
+    assert found.columns == ["First Name", "Last Name", "Department"]
+    assert [tuple(r) for r in found.collect()] == list(want.itertuples(index=False, name=None))

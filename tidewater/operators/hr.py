@@ -93,6 +93,13 @@ def employee_directory(employees: DataFrame, departments: DataFrame) -> DataFram
     )
 
 
+def staff_list(employees: DataFrame, departments: DataFrame) -> DataFrame:
+    """A list for readers: "First Name", "Last Name" and "Department" of everyone who has a
+    department, by department and last name."""
+    return (_with_department(employees, departments).orderBy(_asc("d_name"), _asc("last_name"), _asc("id"))
+            .select(F.col("first_name").alias("First Name"), F.col("last_name").alias("Last Name"), F.col("d_name").alias("Department")))
+
+
 def hire_date_range(employees: DataFrame) -> DataFrame:
     """Earliest and latest non-NULL hire date over all employees (one row)."""
     return employees.agg(F.min("hire_date").alias("earliest_hire"),

@@ -22,6 +22,11 @@ def employee_directory(spark: SparkSession, root: str) -> DataFrame:
     return hr.employee_directory(*_staff(spark, root))
 
 
+@job
+def staff_list(spark: SparkSession, root: str) -> DataFrame:
+    return hr.staff_list(*_staff(spark, root))
+
+
 @job
 def hire_date_range(spark: SparkSession, root: str) -> DataFrame:
     return hr.hire_date_range(read_table(spark, root, "employees"))

@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tidewater.llm import contamination, language_model, near_duplicates, pieces, quality, toxicity
 from tidewater.llm.components import connected_components
@@ -214,6 +215,20 @@ def test_weak_labels_find_poor_texts(spark):
     assert [r.poor > quality.POOR for r in quality.score_quality(documents(spark, texts), learnt).orderBy("doc_id").collect()] == [False, True, False, False]
 
 
+def test_copies_of_a_text_take_one_place_in_the_quality_sample(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "_fit", lambda sample, posteriors: fitted.append(sample) or (np.zeros(quality.BUCKETS), 0.0))
+    texts = [text(i, 30) + f" own{i}" for i in range(900)]
+    lowest = documents(spark, texts).orderBy(F.xxhash64("text")).first().text
+    learnt = quality.learn_quality(documents(spark, texts + [lowest] * 600), training=40)
+    hashes = sorted(r[0] for r in documents(spark, texts).select(F.xxhash64("text")).collect())
+    assert fitted[0]["hash"].tolist() == hashes[:40]
+    assert set(fitted[0]["pattern"]) <= set(learnt.posteriors)
+    quality.learn_quality(documents(spark, texts[:5] + [None, ""]), training=40)
+    assert len(fitted[1]) == 7
+    assert quality.learn_quality(documents(spark, [])).posteriors == {}
+
+
 def test_language_model_counts_and_probabilities(spark):
     texts = [text(i, 80) for i in range(60)] + [None, "", "UNSEEN words", " la\tla\n"]
     roles = [i % 10 and 1 + (i % 10 == 9) for i in range(len(texts))]

@@ -22,8 +22,8 @@ from tidewater.llm.text import bounded, hash_words, mix, split_words, text_bytes
 from tidewater.session import job
 from tidewater.sources.tables import read_table
 
-#: Documents the linear model is fitted on: those with the lowest hash of their text.
-TRAINING_DOCUMENTS = 20_000
+#: Different texts the linear model is fitted on: those with the lowest hashes.
+TRAINING_TEXTS = 20_000
 BUCKETS = 4096
 POOR = 0.5
 
@@ -123,32 +123,45 @@ def _rows(traits: _Traits, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owners, keys % BUCKETS, np.sqrt(counts / traits.counts[owners])
 
 
-def learn_quality(docs: DataFrame, training: int = TRAINING_DOCUMENTS) -> QualityModel:
-    """Fit on ``docs`` (``text string``). Votes are counted over all rows; the linear
-    model is fitted on ``training`` of them at most, chosen by hash. No rows give a
-    model that calls every text good."""
+def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        yield pa.record_batch({"pattern": pa.array(_votes(_traits(batch.column("text")))), "hash": batch.column("hash")})
 
-    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            found = _traits(batch.column("text"))
-            owners, buckets, values = _rows(found, batch.num_rows)
-            ends = np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.record_batch({
-                "pattern": pa.array(_votes(found)), "hash": batch.column("hash"),
-                "buckets": pa.ListArray.from_arrays(pa.array(ends), pa.array(buckets.astype(np.int32))),
-                "values": pa.ListArray.from_arrays(pa.array(ends), pa.array(values.astype(np.float32)))})
-
-    voted = docs.select("text", F.xxhash64("text").alias("hash")).mapInArrow(
-        vote, "pattern long, hash long, buckets array<int>, values array<float>")
-    counts = voted.groupBy("pattern").count().toPandas()
+
+def _inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches):
+        found = _traits(batch.column("text"))
+        owners, buckets, values = _rows(found, batch.num_rows)
+        ends = pa.array(np.searchsorted(owners, np.arange(batch.num_rows + 1)).astype(np.int32))
+        yield pa.record_batch({
+            "pattern": pa.array(_votes(found)), "hash": batch.column("hash"),
+            "buckets": pa.ListArray.from_arrays(ends, pa.array(buckets.astype(np.int32))),
+            "values": pa.ListArray.from_arrays(ends, pa.array(values.astype(np.float32)))})
+
+
+def learn_quality(docs: DataFrame, training: int = TRAINING_TEXTS) -> QualityModel:
+    """Fit on ``docs`` (``text string``). Votes are counted over all rows; the linear
+    model is fitted on ``training`` different texts at most, chosen by hash. No rows give
+    a model that calls every text good."""
+    hashed = docs.select("text", F.xxhash64("text").alias("hash"))
+    counts = hashed.mapInArrow(_vote, "pattern long, hash long").groupBy("pattern").agg(
+        F.count("*").alias("rows"), F.approx_count_distinct("hash").alias("texts")).toPandas()
     if not len(counts):
         return QualityModel(np.zeros(BUCKETS), -10.0, {})
     patterns = counts["pattern"].to_numpy()
-    posteriors = dict(zip(patterns.tolist(), poor_posteriors(patterns, counts["count"].to_numpy(float)).tolist()))
-    sample = voted.orderBy("hash", "pattern").limit(training).select("pattern", "buckets", "values").toPandas()
+    posteriors = dict(zip(patterns.tolist(), poor_posteriors(patterns, counts["rows"].to_numpy(float)).tolist()))
+    sample = (hashed.filter(F.col("hash") <= _highest_hash(training, int(counts["texts"].sum())))
+              .mapInArrow(_inputs, "pattern long, hash long, buckets array<int>, values array<float>")
+              .dropDuplicates(["hash"]).orderBy("hash").limit(training).toPandas())
     return QualityModel(*_fit(sample, posteriors), posteriors)
 
 
+def _highest_hash(wanted: int, texts: int) -> int:
+    """A hash that somewhat more than ``wanted`` of about ``texts`` different texts don't
+    exceed, so that the others need not be sorted."""
+    return min(int(2**64 * (1.5 * wanted + 100) / texts), 2**64 - 1) - 2**63
+
+
 def _fit(sample, posteriors: dict[int, float], rounds: int = 400) -> tuple[np.ndarray, float]:
     """Logistic regression on soft labels by accelerated gradient steps."""
     target = sample["pattern"].map(posteriors).to_numpy(float)

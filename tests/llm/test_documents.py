@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -215,6 +216,18 @@ def test_weak_labels_find_poor_texts(spark):
     assert [r.poor > quality.POOR for r in quality.score_quality(documents(spark, texts), learnt).orderBy("doc_id").collect()] == [False, True, False, False]
 
 
+def test_idle_processes_drop_their_encoder(monkeypatch):
+    monkeypatch.setattr(pieces, "IDLE_SECONDS", 0.2)
+    model = pieces.load_model(pieces.model_file())
+    with pieces._encoder(model) as first:
+        pass
+    with pieces._encoder(model) as second:
+        time.sleep(0.5)
+        assert second is first and pieces._encoders
+    time.sleep(0.5)
+    assert not pieces._encoders
+
+
 def test_copies_of_a_text_take_one_place_in_the_quality_sample(spark, monkeypatch):
     fitted = []
     monkeypatch.setattr(quality, "_fit", lambda sample, posteriors: fitted.append(sample) or (np.zeros(quality.BUCKETS), 0.0))

@@ -18,7 +18,9 @@ import codecs
 import hashlib
 import os
 import re
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import ahocorasick
@@ -165,15 +167,29 @@ class Encoder:
         return data.decode("utf-8", "piece-bytes")
 
 
+#: The encoder that a Python process used last, by model, and the timer that drops it.
 _encoders: dict[str, Encoder] = {}
-
-
-def _encoder(model: PieceModel) -> Encoder:
-    """One encoder for each Python process and model."""
-    if model.digest not in _encoders:
-        _encoders.clear()
-        _encoders[model.digest] = Encoder(model)
-    return _encoders[model.digest]
+_timers: list[threading.Timer] = []
+#: Seconds after which an unused encoder is dropped.
+IDLE_SECONDS = 5.0
+
+
+@contextmanager
+def _encoder(model: PieceModel) -> Iterator[Encoder]:
+    """The process's encoder for the model. The next task finds its caches filled, but
+    they are large, so they don't stay in a process that goes on to other work."""
+    while _timers:
+        _timers.pop().cancel()
+    encoder = _encoders.get(model.digest) or Encoder(model)
+    _encoders.clear()
+    _encoders[model.digest] = encoder
+    try:
+        yield encoder
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, _encoders.clear)
+        timer.daemon = True
+        _timers.append(timer)
+        timer.start()
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -186,12 +202,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     schema = docs.drop("ids").withColumn("ids", F.array().cast("array<int>")).schema
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
-        for batch in batches:
-            found = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
-            ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
-            yield pa.record_batch([*batch.columns, ids], names=[*batch.schema.names, "ids"])
+        with _encoder(model.value) as encoder:
+            for batch in batches:
+                found = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
+                ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
+                yield pa.record_batch([*batch.columns, ids], names=[*batch.schema.names, "ids"])
 
     return docs.drop("ids").mapInArrow(encode, schema)
 
@@ -203,11 +219,11 @@ def decode_ids(encoded: DataFrame, model_path: str) -> DataFrame:
     schema = encoded.drop("decoded").withColumn("decoded", F.lit("")).schema
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value)
-        for batch in batches:
-            lists = batch.column("ids")
-            texts = [encoder.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists]
-            yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
+        with _encoder(model.value) as encoder:
+            for batch in batches:
+                lists = batch.column("ids")
+                texts = [encoder.decode(x.values.to_numpy(zero_copy_only=False)) if x.is_valid else "" for x in lists]
+                yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, "decoded"])
 
     return encoded.drop("decoded").mapInArrow(decode, schema)
 

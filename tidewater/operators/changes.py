@@ -41,11 +41,8 @@ def _require_unique(changes: DataFrame, key: str) -> None:
         raise RejectedChanges(f"{key} appears more than once in the changes")
 
 
-def insert_rows(table: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Change:
-    """Insert one row per change row (first_name, last_name, email,
-    department_id) with fresh ids above every existing id, NULL hire_date and
-    created_at = updated_at = ``as_of``. Returns the inserted (id, first_name,
-    last_name)."""
+def _insert(table: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Change:
+    """:func:`insert_rows` with all columns of the inserted rows."""
     stamp = _as_of(as_of)
     new_rows = changes.select(
         F.col("first_name").cast("string"), F.col("last_name").cast("string"),
@@ -53,8 +50,16 @@ def insert_rows(table: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Cha
         F.lit(None).cast("date").alias("hire_date"),
         stamp.alias("created_at"), stamp.alias("updated_at"))
     numbered = assign_ids(new_rows, max_id(table) + 1).select(*EMPLOYEE_COLUMNS)
-    return Change(table.select(*EMPLOYEE_COLUMNS).unionByName(numbered),
-                  numbered.select("id", "first_name", "last_name"))
+    return Change(table.select(*EMPLOYEE_COLUMNS).unionByName(numbered), numbered)
+
+
+def insert_rows(table: DataFrame, changes: DataFrame, as_of: dt.datetime) -> Change:
+    """Insert one row per change row (first_name, last_name, email,
+    department_id) with fresh ids above every existing id, NULL hire_date and
+    created_at = updated_at = ``as_of``. Returns the inserted (id, first_name,
+    last_name)."""
+    done = _insert(table, changes, as_of)
+    return Change(done.table, done.affected.select("id", "first_name", "last_name"))
 
 
 def insert_with_lookup(table: DataFrame, departments: DataFrame, changes: DataFrame,
@@ -65,9 +70,8 @@ def insert_with_lookup(table: DataFrame, departments: DataFrame, changes: DataFr
     resolved = changes.join(
         departments.select(F.col("name").alias("department_name"), F.col("id").alias("department_id")),
         "department_name", "inner")
-    done = insert_rows(table, resolved.select("first_name", "last_name", "email", "department_id"), as_of)
-    inserted = done.table.join(done.affected.select("id"), "id", "left_semi")
-    return Change(done.table, inserted.select("id", "first_name", "last_name", "department_id"))
+    done = _insert(table, resolved, as_of)
+    return Change(done.table, done.affected.select("id", "first_name", "last_name", "department_id"))
 
 
 def update_by_key(table: DataFrame, changes: DataFrame, as_of: dt.datetime,

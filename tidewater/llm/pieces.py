@@ -34,7 +34,7 @@ from tidewater.session import job
 from tidewater.sources.tables import read_table
 
 SPACE = "▁"
-_CACHED_SEGMENTS = 400_000
+_CACHED_SEGMENTS = 100_000
 _CACHED_LENGTH = 48
 _DECODED_AT_ONCE = 500_000
 

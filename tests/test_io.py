@@ -34,6 +34,28 @@ def test_csv_round_trip_with_inferred_types(spark, scratch):
     assert len(glob.glob(f"{scratch}/t.csv/*.csv")) == 1
 
 
+@pytest.fixture()
+def long_files(spark, monkeypatch):
+    """Files above 3,000 bytes count as long, and a task reads no more of them."""
+    monkeypatch.setattr(csv, "LONG_FILE", 3000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_long_csv_is_read_by_many_tasks(spark, scratch, long_files):
+    # Text values made up for the test: quotes and newlines where parts of the file meet.
+    texts = ["plain", 'say "hi", go', 'a\nb\n\n"c"\r\nd,"', '"\n"', None, ",\n", "x" * 50 + "\n" * 9 + "y" * 30, "z\n" * 3500]
+    rows = [(i, texts[i % 7 if i != 20 else 7], dt.date(2024, 1, 1 + i % 28), i * 1.5, i % 2 == 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "id int, text string, day date, amount double, flag boolean")
+    csv.write_csv(df, f"{scratch}/t.csv", single_file=True)
+    with open(f"{scratch}/t.csv/unquoted.csv", "w") as f:
+        f.write('id,text,day,amount,flag\r\n' + '60,5" pipe,2024-01-01,1.0,true\r\n' * 50)
+    back = csv.read_csv(spark, f"{scratch}/t.csv")
+    assert back.dtypes == df.dtypes and back.rdd.getNumPartitions() > 2
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == rows + [(60, '5" pipe', dt.date(2024, 1, 1), 1.0, True)] * 50
+
+
 def test_export_orders_by_id_and_skips_empty_tables(spark, scratch):
     df = _odd_text(spark)
     done = csv.export_table(df, f"{scratch}/out")

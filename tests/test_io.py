@@ -91,6 +91,15 @@ def test_append_load_twice_doubles(spark, scratch):
         assert (loaded.rows_added, loaded.table_rows) == (4, 4 * k)
 
 
+def test_long_csv_is_appended_whole(spark, scratch, long_files):
+    df = spark.range(300).selectExpr("id", "concat('line\\n', id) text")
+    csv.write_csv(df, f"{scratch}/in.csv", single_file=True)
+    loaded = csv.append_to_table(csv.read_csv(spark, f"{scratch}/in.csv"), "longload", "rows", f"{scratch}/warehouse/longload.db")
+    table = spark.table("longload.rows")
+    assert (loaded.rows_added, loaded.table_rows) == (300, 300) and len(table.inputFiles()) > 2
+    assert table.selectExpr("sum(id)", "count_if(text = concat('line\\n', id))").first() == (44850, 300)
+
+
 def test_fallback_location_and_failure(spark, scratch):
     csv.write_csv(_odd_text(spark).drop("ts"), f"{scratch}/fallback.csv", single_file=True)
     out = jobs.extract_load(spark, [f"{scratch}/missing.csv", f"{scratch}/fallback.csv"], "etl", "x",

@@ -207,3 +207,14 @@ def test_single_snapshot_of_the_earliest_response(spark, sf001, scratch):
         assert meta.filename == "api_data_" + first.requested_at.strftime("%Y%m%d_%H%M%S")
     else:
         assert meta.status == "failed" and meta.rows is None
+
+
+def test_sales_warehouse_from_a_long_csv(spark, sf0001, scratch, long_files):
+    from tidewater.operators.sales import DEFAULT_CLOSE_RANGE
+
+    sales = spark.read.parquet(f"{sf0001}/opportunities.parquet").limit(80).cache()
+    csv.write_csv(sales, f"{scratch}/sales.csv", single_file=True)
+    report = jobs.sales_warehouse(spark, f"{scratch}/sales.csv", "longsales", "sales", f"{scratch}/warehouse/longsales.db")
+    assert len(spark.table("longsales.sales").inputFiles()) > 2 and spark.table("longsales.sales").count() == 80
+    wanted = sales.filter(sales.target_close.between(*DEFAULT_CLOSE_RANGE)).groupBy("region").count().collect()
+    assert {(r.region, r.total_opportunities) for r in report.collect()} == set(map(tuple, wanted))

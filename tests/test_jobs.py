@@ -16,6 +16,7 @@ from tidewater.functions.json import field
 from tidewater.operators import feeds
 from tidewater.plans import feeds as feed_plans
 from tidewater.plans import jobs
+from tidewater.sources import snapshots
 from tidewater.sources.tables import latest_version
 
 
@@ -169,6 +170,13 @@ def test_every_posts_round_leaves_a_snapshot_or_an_error_log(spark, sf001, scrat
     assert failed and logs.count() == failed == logs.filter("message is not null").count()
 
 
+def test_many_small_snapshots_are_written_by_many_tasks(spark, scratch):
+    notes = spark.range(40).selectExpr("concat('api_data_', id) filename", "id").groupBy("filename").count()
+    snapshots.write_notes(notes, f"{scratch}/notes")
+    files = glob.glob(f"{scratch}/notes/name=*/*.json")
+    assert len(files) == 40 and len({re.search(r"part-(\d+)", f)[1] for f in files}) > 4
+
+
 def test_an_empty_table_is_not_an_absent_one(spark, scratch):
     assert latest_version(spark, f"{scratch}/none") == (None, None)
     for expected in (0, 0):

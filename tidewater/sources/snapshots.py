@@ -56,9 +56,16 @@ def write_snapshot(records: DataFrame, folder: str, prefix: str, source: str,
     return meta
 
 
+def _by_name(rows: DataFrame, column: str) -> DataFrame:
+    """All rows of a name in one task, and the names spread over many tasks. Their number is
+    given, and a hash is the key so that an earlier shuffle by name does not stand in:
+    adaptive execution would leave few tasks of it to write many small files."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64(column))
+
+
 def write_notes(notes: DataFrame, folder: str) -> None:
     """Write sidecars or error logs as JSON, each in a folder ``name=<filename>``."""
-    (notes.withColumn("name", F.col("filename")).repartition("name")
+    (_by_name(notes.withColumn("name", F.col("filename")), "name")
      .write.mode("errorifexists").partitionBy("name").json(folder))
 
 
@@ -79,9 +86,9 @@ def write_snapshots(records: DataFrame, fields: DataFrame, folder: str) -> DataF
     schema = METADATA_SCHEMA + ", fields array<string>"
     meta = records.sparkSession.read.schema(schema).json(f"{folder}/metadata").select(
         "status", "filename", "rows", "columns", "timestamp", "source", "fields")
-    for (header,) in meta.select("fields").distinct().collect():
-        alike = meta.filter(F.col("fields") == F.array(*map(F.lit, header))).select(F.col("filename").alias("snapshot"))
-        rows = (records.join(alike, "snapshot", "left_semi").repartition("snapshot")
+    for (header,) in fields.select("fields").distinct().collect():
+        alike = fields.filter(F.col("fields") == F.array(*map(F.lit, header))).select("snapshot")
+        rows = (_by_name(records.join(alike, "snapshot", "left_semi"), "snapshot")
                 .sortWithinPartitions("snapshot", "requested_at", "pos")
                 .select(F.col("snapshot").alias(free_name("snapshot", header)), *[field(F.col("rec"), name, "string").alias(name) for name in header]))
         write_csv(rows, f"{folder}/snapshots", mode="append", partition_by=free_name("snapshot", header))

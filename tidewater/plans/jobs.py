@@ -166,7 +166,7 @@ def scan_latest(spark: SparkSession, folder: str, prefix: str = "api_data",
     partitioned = True
     meta = None
     try:
-        meta = spark.read.json(f"{folder}/metadata").filter(F.col("filename") == name).select("fields").first()
+        meta = spark.read.schema("fields array<string>").json(f"{folder}/metadata/name={name}").first()
     except AnalysisException:
         partitioned = False
     fields = list(meta["fields"]) if meta is not None else None

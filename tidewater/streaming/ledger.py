@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -34,8 +35,9 @@ class Ledger:
 
     def add(self, number: int, batch: int, **facts) -> None:
         """Add entry ``number`` (from 0), the last thing that a batch does."""
-        entry = self.spark.createDataFrame([(number, batch, json.dumps(facts))], "number long, batch long, facts string")
-        entry.coalesce(1).write.mode("append").json(f"{self.folder}/ledger")
+        entry = self.spark.range(number, number + 1, 1, 1).select(
+            F.col("id").alias("number"), F.lit(batch).cast("long").alias("batch"), F.lit(json.dumps(facts)).alias("facts"))
+        entry.write.mode("append").json(f"{self.folder}/ledger")
 
     def new_path(self, name: str) -> str:
         """A folder that nothing has been written to."""

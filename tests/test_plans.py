@@ -85,3 +85,20 @@ def test_hot_child_key_is_split_by_adaptive_execution(spark, capsys):
         orphans.explain()
         text = capsys.readouterr().out
     assert "SortMergeJoin(skew=true)" in text
+
+
+def test_orders_are_not_sorted_to_look_up_their_customers(spark, capsys):
+    from tidewater.operators.customers import sort_orders
+
+    people = spark.range(200_000).withColumnRenamed("id", "customer_id")
+    orders = spark.range(100_000).selectExpr("id % 50000 order_id", "id % 50000 * 5 customer_id", "'paid' status")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "500000")
+    try:
+        found = sort_orders(orders, people)
+        text = _plan(found, capsys)
+        counts = {r.accepted: r["count"] for r in found.groupBy("accepted").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert counts == {True: 40_000, False: 10_000}

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.session import run_dir
+
 #: Columns of the customer model, in output order.
 SUMMARY_COLUMNS = (
     "customer_id", "name", "email", "order_count", "total_spent",
@@ -70,12 +72,19 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
 def sort_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """``orders`` once per ``order_id``, with ``accepted``: whether the order has an id and
     its customer, if it names one, is in ``customers``. Rows that share an id are copies;
-    orders without an id are all kept apart. A customer with very many orders is split
-    over tasks in the join."""
-    once = orders.filter("order_id is not null").dropDuplicates(["order_id"]).union(orders.filter("order_id is null"))
-    known = customers.select(F.col("customer_id").alias("known")).filter("known is not null").distinct()
-    accepted = F.col("order_id").isNotNull() & (F.col("customer_id").isNull() | F.col("known").isNotNull())
-    return once.join(known, F.col("customer_id") == F.col("known"), "left").select(*orders.columns, accepted.alias("accepted"))
+    orders without an id are all kept apart.
+
+    The ids that orders name and ``customers`` lacks are written to the shared folder
+    first, so that Spark knows how few they are and neither moves nor sorts the orders to
+    look them up. Copies are dropped after the shuffle only, as most orders have none."""
+    folder = run_dir(orders.sparkSession, "unknown-customers")
+    named = orders.select("customer_id").filter("customer_id is not null").distinct()
+    named.join(customers.select("customer_id"), "customer_id", "left_anti").write.parquet(folder)
+    unknown = orders.sparkSession.read.parquet(folder).select(F.col("customer_id").alias("unknown"))
+    once = (orders.filter("order_id is not null").repartition("order_id").dropDuplicates(["order_id"])
+            .union(orders.filter("order_id is null")))
+    accepted = F.col("order_id").isNotNull() & F.col("unknown").isNull()
+    return once.join(unknown, F.col("customer_id") == F.col("unknown"), "left").select(*orders.columns, accepted.alias("accepted"))
 
 
 def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:

@@ -51,7 +51,13 @@ def clean_orders(spark: SparkSession, root: str, orders: DataFrame | None = None
     of the last run. ``orders`` are the source's rows unless given."""
     orders, customers = read_table(spark, root, "shop_orders") if orders is None else orders, read_table(spark, root, "customers")
     folder = run_dir(spark, "clean-orders")
-    model.sort_orders(orders, customers).write.partitionBy("accepted").parquet(folder)
+    # Each task keeps a file open for both values, so that it need not sort its orders by them.
+    writers = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", "2")
+    try:
+        model.sort_orders(orders, customers).write.partitionBy("accepted").parquet(folder)
+    finally:
+        spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", writers)
     clean, _ = (point_table(orders, name, f"{folder}/accepted={value}") for name, value in ((clean_table, "true"), (reject_table, "false")))
     tests = [t for t in MODEL_TESTS if t.table == "shop_orders"]
     assert_passed(run_suite(tests, {"shop_orders": clean, "customers": customers}))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+from tidewater.session import DEFAULT_CONF
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -40,3 +41,18 @@ def test_benchmark_texts_go_whatever_their_ids(spark, scratch):
     found = corpus_pipeline.drop_contaminated(spark, documents(spark, rows), scratch)
     assert kept(found) == sorted([rows[1], rows[3], rows[4]], key=str) and found.columns == documents(spark, []).columns
     assert corpus_pipeline.drop_contaminated(spark, documents(spark, []), scratch).count() == 0
+
+
+def test_every_stage_gets_its_texts_in_small_batches(spark, scratch):
+    spark.createDataFrame([(1, text(9, 40))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    docs = documents(spark, [(i, text(i)) for i in range(4)])
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    try:
+        for name, stage in corpus_pipeline.STAGES:
+            spark.conf.set(setting, "10000")
+            stage(spark, docs, scratch)
+            assert spark.conf.get(setting) == DEFAULT_CONF[setting], name
+    finally:
+        spark.conf.set(setting, DEFAULT_CONF[setting])

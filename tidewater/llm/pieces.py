@@ -30,6 +30,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.text import bounded
 from tidewater.session import job
 from tidewater.sources.tables import read_table
 
@@ -203,7 +204,7 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _encoder(model.value) as encoder:
-            for batch in batches:
+            for batch in bounded(batches):
                 found = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
                 ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
